@@ -24,7 +24,7 @@ from riverbed.plans.topic_jobs import latest_emitted, quarantine_writer, read_qu
 from riverbed.sources.landing import LandingDir, read_parquet_dir
 from riverbed.sources.samples import csv_sample_types, json_sample_types
 from riverbed.sources.tables import read_table
-from riverbed.streaming.run import run_until_caught_up, start_once
+from riverbed.streaming.run import start_once, state_partitions
 from riverbed.streaming.sinks import batch_recorder, file_sink
 
 LINE_KEEP = ("file_name", "line_no")
@@ -158,14 +158,15 @@ def city_state_txn_totals_job(spark: SparkSession, landing: LandingDir, work: st
     """
     decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
     totals = aggregates.totals_by(decoded, ["city", "state"])
-    q = (
-        totals.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(batch_recorder(f"{work}/emitted"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_caught_up(q, rate_limited=True)
+    with state_partitions(spark):
+        q = (
+            totals.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .foreachBatch(batch_recorder(f"{work}/emitted"))
+            .trigger(availableNow=True)
+            .start()
+        )
+    q.awaitTermination()
     return latest_emitted(spark, f"{work}/emitted", ["city", "state"])
 
 
@@ -185,7 +186,9 @@ def windowed_totals_append_job(
     decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
     timed = decoded.where(F.col("txndate").isNotNull()).withWatermark("txndate", delay)
     totals = aggregates.windowed_totals(timed, "txndate", window, ("city", "state"))
-    start_once(file_sink(totals, f"{work}/out", f"{work}/checkpoint"))
+    with state_partitions(spark):
+        q = file_sink(totals, f"{work}/out", f"{work}/checkpoint").trigger(availableNow=True).start()
+    q.awaitTermination()
     return spark.read.parquet(f"{work}/out")
 
 

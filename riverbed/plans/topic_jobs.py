@@ -20,7 +20,7 @@ from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
 from riverbed.session import new_work_dir
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
-from riverbed.streaming.run import await_all, run_until_caught_up, start_once, with_trigger
+from riverbed.streaming.run import await_all, run_until_caught_up, start_once, state_partitions, with_trigger
 from riverbed.streaming.sinks import (
     batch_recorder,
     file_sink,
@@ -76,7 +76,8 @@ def start_profession_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_recorder(out))
     )
-    return with_trigger(writer, trigger).start()
+    with state_partitions(spark):
+        return with_trigger(writer, trigger).start()
 
 
 def latest_emitted(spark: SparkSession, out: str, keys: Sequence[str], first_batch: int | None = None) -> DataFrame:
@@ -118,20 +119,21 @@ def fan_out_counts(spark: SparkSession, source: TopicSource, work: str) -> DataF
     decoded = records.decode_csv(read_topic(spark, source, streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     counts = aggregates.count_by(decoded.select("profession"), "profession")
     rows_q = file_sink(decoded, f"{work}/rows", f"{work}/checkpoints/rows").trigger(availableNow=True).start()
-    update_q = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{work}/checkpoints/update")
-        .foreachBatch(batch_recorder(f"{work}/update"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    complete_q = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{work}/checkpoints/complete")
-        .foreachBatch(batch_recorder(f"{work}/complete"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        update_q = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{work}/checkpoints/update")
+            .foreachBatch(batch_recorder(f"{work}/update"))
+            .trigger(availableNow=True)
+            .start()
+        )
+        complete_q = (
+            counts.writeStream.outputMode("complete")
+            .option("checkpointLocation", f"{work}/checkpoints/complete")
+            .foreachBatch(batch_recorder(f"{work}/complete"))
+            .trigger(availableNow=True)
+            .start()
+        )
     await_all(spark, [rows_q, update_q, complete_q])
     return final_complete_output(spark, f"{work}/complete").select("profession", "count")
 
@@ -539,13 +541,14 @@ def stream_sql_view(spark: SparkSession, tables_dir: str, sql: str = PROFESSION_
     work = new_work_dir(spark, "stream_sql_view")
     decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir), streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     result = stream_sql(spark, decoded, "customers", sql)
-    q = (
-        result.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(batch_recorder(f"{work}/out"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark):
+        q = (
+            result.writeStream.outputMode(mode)
+            .option("checkpointLocation", f"{work}/checkpoint")
+            .foreachBatch(batch_recorder(f"{work}/out"))
+            .trigger(availableNow=True)
+            .start()
+        )
     q.awaitTermination()
     if mode == "complete":
         return final_complete_output(spark, f"{work}/out")

@@ -11,6 +11,7 @@ Triggers a user picks:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -95,3 +96,26 @@ def last_batch_id(query: StreamingQuery) -> int:
     progress = query.recentProgress
     ids = [p["batchId"] for p in progress if p.get("numInputRows", 0) or p.get("batchId") is not None]
     return max(ids) if ids else -1
+
+
+# Stateful streaming aggregates keep one state store per shuffle partition and touch
+# every store in every micro-batch.  Their key sets here (professions, city and state,
+# open windows) stay small at any input size, so a few partitions hold the state; the
+# input side still runs one task per file split with a partial aggregate before the
+# shuffle.  The count is fixed by the checkpoint at the first start.
+STATE_PARTITIONS = 4
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = STATE_PARTITIONS):
+    """Start stateful queries inside this block to give them ``n`` state partitions."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
