@@ -87,12 +87,37 @@ def windowed_totals(
     keys: Sequence[str] = ("city", "state"),
     amount: str = "amount",
 ) -> DataFrame:
-    """Totals per fixed event-time window and key; rows without a time are left out."""
-    grouped = totals_by(
-        df.where(F.col(time_column).isNotNull()),
-        [windowed(df, time_column, duration).alias("w"), *keys],
-        amount,
+    """Totals per fixed event-time window and key; rows without a time are left out.
+
+    Rows without a time fall in a NULL window that is dropped after the aggregate, which
+    keeps the filter from being pushed below (and repeating) the decode of the time.
+    """
+    grouped = df.groupBy(windowed(df, time_column, duration).alias("w"), *keys).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum(amount).alias("amount_total"),
+        F.count(time_column).alias("_timed"),
+    )
+    return grouped.where(F.col("_timed") > 0).select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        *keys,
+        "txn_count",
+        "amount_total",
     )
+
+
+def windowed_totals_stream(
+    df: DataFrame,
+    time_column: str = "txndate",
+    duration: str = "10 minutes",
+    keys: Sequence[str] = ("city", "state"),
+    amount: str = "amount",
+) -> DataFrame:
+    """Windowed totals for a stream with a watermark on ``time_column``.
+
+    Rows without a time are filtered out first so that no state is kept for them.
+    """
+    grouped = totals_by(df.where(F.col(time_column).isNotNull()), [windowed(df, time_column, duration).alias("w"), *keys], amount)
     return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

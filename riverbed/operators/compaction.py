@@ -51,17 +51,13 @@ def upsert_latest(
     least by ``fields`` (NULLs first, strings in byte order), so the result is the same
     however the table was written.  ``source`` says which side each row came from.
     """
-    newest = (
-        updates.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(*update_order, *fields)).alias("u"))
+    # Rows without a key are grouped (as one NULL group) rather than filtered first: a
+    # filter on a decoded key would be pushed below the decode and parse every row twice.
+    newest = updates.groupBy(key).agg(F.max(F.struct(*update_order, *fields)).alias("u"))
+    kept = current.groupBy(key).agg(
+        F.min(F.struct((-F.col(current_version)).alias("_v"), *fields)).alias("c")
     )
-    kept = (
-        current.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.min(F.struct((-F.col(current_version)).alias("_v"), *fields)).alias("c"))
-    )
-    joined = newest.join(kept, key, "full_outer")
+    joined = newest.join(kept, key, "full_outer").where(F.col(key).isNotNull())
     from_update = F.col("u").isNotNull()
     return joined.select(
         key,

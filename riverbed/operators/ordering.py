@@ -64,9 +64,9 @@ def late_rows(
     M(b-2) - delay: the watermark a batch filters with trails the data by one batch.
     The running maximum is taken over one row per batch, never over the rows.
     """
-    timed = rows.where(F.col(time_column).isNotNull()).join(
-        plan.select("file_name", "batch_id"), "file_name"
-    )
+    # rows without a time take part in no maximum and are never late (NULL compares
+    # false), so they need no filter of their own
+    timed = rows.join(plan.select("file_name", "batch_id"), "file_name")
     batch_max = timed.groupBy("batch_id").agg(F.max(time_column).alias("_batch_max"))
     # every planned batch takes part, also one whose rows all lack a time
     batches = plan.select("batch_id").distinct().join(batch_max, "batch_id", "left")

@@ -185,7 +185,7 @@ def windowed_totals_append_job(
     """
     decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
     timed = decoded.where(F.col("txndate").isNotNull()).withWatermark("txndate", delay)
-    totals = aggregates.windowed_totals(timed, "txndate", window, ("city", "state"))
+    totals = aggregates.windowed_totals_stream(timed, "txndate", window, ("city", "state"))
     with state_partitions(spark):
         q = file_sink(totals, f"{work}/out", f"{work}/checkpoint").trigger(availableNow=True).start()
     q.awaitTermination()
