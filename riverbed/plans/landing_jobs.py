@@ -77,12 +77,13 @@ def customer_csv_dir_job(
     fields: Sequence[tuple[str, str]] = DECLARED_CUSTOMER,
     pick: Sequence[tuple[str, str]] = (("Custid", "custid"), ("Age", "age"), ("prof", "prof")),
     run_date: date | str | None = None,
-    files_per_batch: int = 2,
+    files_per_batch: int | None = 2,
 ) -> DataFrame:
     """Headerless customer CSV files decoded by position with a declared or sampled schema.
 
     Picked columns are renamed (names match case-insensitively) and each row is stamped
-    with the processing date.  At most ``files_per_batch`` new files per micro-batch.
+    with the processing date.  At most ``files_per_batch`` new files per micro-batch
+    (``None``: every new file).
     """
     lines = nonempty(landing.lines(spark, max_files_per_trigger=files_per_batch))
     decoded = records.decode_csv(lines, fields, keep=LINE_KEEP)
@@ -143,8 +144,13 @@ def txn_files_decode_job(spark: SparkSession, landing: LandingDir, work: str, fi
     return _to_parquet(spark, decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch)), work)
 
 
-def txn_files_to_parquet_by_day_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2) -> DataFrame:
-    """Decoded transactions appended to a Parquet folder partitioned by UTC transaction day."""
+def txn_files_to_parquet_by_day_job(
+    spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Decoded transactions appended to a Parquet folder partitioned by UTC transaction day.
+
+    Takes every new file in each micro-batch unless ``files_per_batch`` limits it.
+    """
     decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch)).drop(*LINE_KEEP)
     with_day = decoded.withColumn("txn_day", utc_date(F.col("txndate")))
     return _to_parquet(spark, with_day, work, partition_by=("txn_day",))
