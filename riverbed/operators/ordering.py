@@ -81,3 +81,37 @@ def late_rows(
         .where(F.col(time_column) <= F.col("cutoff"))
         .select("file_name", "line_no", time_column, "batch_id", "cutoff")
     )
+
+
+def first_occurrences(lines: DataFrame, within: Sequence[str] = ("file_name",), order: str = "line_no") -> DataFrame:
+    """Each distinct line once per group (a file), at its first position, with its count.
+
+    Producers that resend a line inside one file leave it twice; this keeps the first.
+    Lines are grouped by file and text, so no group is larger than the copies of one line.
+    """
+    return lines.groupBy(*within, "value").agg(
+        F.min(order).alias(order), F.count(F.lit(1)).alias("copies")
+    )
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """Files whose lines are identical to an earlier file's: repeated deliveries.
+
+    Each file gets an order-sensitive fingerprint (a sum of 64-bit hashes of line number
+    and text, kept as a decimal so it cannot overflow) and its line count.  Files sharing
+    both are copies; each copy is listed with the first file of its group by
+    (file_time, file_name), never as all pairs.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.min("file_time").alias("file_time"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.xxhash64("line_no", "value").cast("decimal(38,0)")).alias("_fp"),
+        F.sum(F.hash("line_no", "value").cast("bigint")).alias("_fp2"),
+    )
+    group = Window.partitionBy("lines", "_fp", "_fp2").orderBy("file_time", "file_name")
+    ranked = per_file.select(
+        "file_name", "file_time", "lines",
+        F.first("file_name").over(group).alias("copy_of"),
+        F.row_number().over(group).alias("_n"),
+    )
+    return ranked.where(F.col("_n") > 1).select("file_name", "file_time", "lines", "copy_of")

@@ -288,3 +288,30 @@ def stamp_date(df: DataFrame, run_date: date | str | None = None, name: str = "c
 def tag_batch(df: DataFrame, batch_id: int, name: str = "batch") -> DataFrame:
     """Tag the rows of one micro-batch with its id as a BIGINT column."""
     return df.withColumn(name, F.lit(batch_id).cast("bigint"))
+
+
+def book_outcome(df: DataFrame, value: str = "value", fields: Sequence[tuple[str, str]] = BOOK_FIELDS) -> DataFrame:
+    """Label each JSON message with the first validation outcome that applies.
+
+    Outcomes, in order: null_value, empty_value, not_json_object, wrong_field_kind (a
+    present, non-null field of the wrong JSON kind), valid.
+    """
+    text = _text(df, value)
+    staged = df.select(text.alias("_raw"), json_object(text).alias("_obj"))
+    kinds_ok = F.lit(True)
+    for n, t in fields:
+        kinds_ok = kinds_ok & json_kind_ok(F.col("_obj"), n, t)
+    outcome = (
+        F.when(F.col("_raw").isNull(), F.lit("null_value"))
+        .when(F.col("_raw") == "", F.lit("empty_value"))
+        .when(F.col("_obj").isNull(), F.lit("not_json_object"))
+        .when(~kinds_ok, F.lit("wrong_field_kind"))
+        .otherwise(F.lit("valid"))
+    )
+    return staged.select(outcome.alias("outcome"))
+
+
+def normalized_text(col: Column | str) -> Column:
+    """Text trimmed and lower-cased, for grouping values written in several spellings."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.trim(c))

@@ -292,3 +292,31 @@ def txn_sample_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 def book_sample_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book record schema inferred from the JSON-lines book sample."""
     return json_sample_types(sample_lines(spark, tables_dir, "book_sample.json"))
+
+
+def txn_files_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed transactions with lines resent inside one file kept once, decoded.
+
+    Each distinct non-empty line of a file is kept at its first line number, with the
+    number of times the file carried it.
+    """
+    lines = nonempty(read_table(spark, tables_dir, "txn_files"))
+    firsts = ordering.first_occurrences(lines)
+    decoded = records.decode_csv(firsts, TXN_FIELDS, keep=("file_name", "line_no", "copies"))
+    return decoded.select("file_name", "line_no", *(n for n, _ in TXN_FIELDS), "copies")
+
+
+def landed_file_copies(spark: SparkSession, tables_dir: str, table: str = "customer_files") -> DataFrame:
+    """Landed files that repeat an earlier file line for line, with the file they copy."""
+    return ordering.repeated_files(read_table(spark, tables_dir, table))
+
+
+def payment_totals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions and amounts per UTC day and payment method, spellings folded together."""
+    decoded = decoded_txns(read_table(spark, tables_dir, "txn_files"))
+    keyed = decoded.select(
+        utc_date(F.col("txndate")).alias("txn_day"),
+        records.normalized_text("payment").alias("payment"),
+        "amount",
+    )
+    return aggregates.totals_by(keyed, ["txn_day", "payment"])

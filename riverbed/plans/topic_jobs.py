@@ -572,3 +572,14 @@ def batch_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFram
     work = new_work_dir(spark, "batch_preview")
     decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir), streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     return batch_preview_job(spark, decoded, work, n)
+
+
+def book_latest_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compacted book topic: the latest record per book code, deleted codes removed."""
+    return compaction.latest_by_key(read_topic(spark, book_topic(tables_dir)))
+
+
+def book_feed_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book messages per validation outcome, to watch the share of malformed records."""
+    outcomes = records.book_outcome(read_topic(spark, book_topic(tables_dir)))
+    return aggregates.count_by(outcomes, "outcome", name="rows")
