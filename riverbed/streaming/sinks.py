@@ -182,3 +182,30 @@ def preview_recorder(path: str, n: int = 20) -> Callable[[DataFrame, int], None]
         write_batch_to_path(sample, batch_id, path, "batch_id")
 
     return record
+
+
+def console_sink(df: DataFrame, rows: int = 20, checkpoint: str | None = None) -> DataStreamWriter:
+    """Print at most ``rows`` rows of each micro-batch, untruncated, on the driver's console.
+
+    For small results only; :func:`preview_recorder` keeps bounded samples in a table.
+    """
+    w = df.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w
+
+
+def connector_batch_writer(
+    connector: str, options: Mapping[str, str], mode: str = "append", batch_column: str | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each micro-batch through a named table connector.
+
+    Connectors that treat ``overwrite`` as an upsert by key (as some key-value stores do)
+    make a replayed batch harmless; with ``append`` the target must tolerate replays.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        out = tag_batch(df, batch_id, batch_column) if batch_column else df
+        out.write.format(connector).mode(mode).options(**dict(options)).save()
+
+    return write
