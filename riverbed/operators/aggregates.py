@@ -75,7 +75,7 @@ def amount_stats_by(df: DataFrame, key: str = "category", amount: str = "amount"
     )
 
 
-def windowed(df: DataFrame, time_column: str, duration: str) -> Column:
+def windowed(time_column: str, duration: str) -> Column:
     """Fixed event-time window of ``duration`` aligned to the epoch in UTC."""
     return F.window(time_column, duration)
 
@@ -92,7 +92,7 @@ def windowed_totals(
     Rows without a time fall in a NULL window that is dropped after the aggregate, which
     keeps the filter from being pushed below (and repeating) the decode of the time.
     """
-    grouped = df.groupBy(windowed(df, time_column, duration).alias("w"), *keys).agg(
+    grouped = df.groupBy(windowed(time_column, duration).alias("w"), *keys).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(amount).alias("amount_total"),
         F.count(time_column).alias("_timed"),
@@ -117,7 +117,7 @@ def windowed_totals_stream(
 
     Rows without a time are filtered out first so that no state is kept for them.
     """
-    grouped = totals_by(df.where(F.col(time_column).isNotNull()), [windowed(df, time_column, duration).alias("w"), *keys], amount)
+    grouped = totals_by(df.where(F.col(time_column).isNotNull()), [windowed(time_column, duration).alias("w"), *keys], amount)
     return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -134,7 +134,7 @@ def windowed_counts(
     keys: Sequence[str] = ("profession",),
 ) -> DataFrame:
     """Row counts per fixed event-time window and key."""
-    grouped = count_by(df, windowed(df, time_column, duration).alias("w"), *keys)
+    grouped = count_by(df, windowed(time_column, duration).alias("w"), *keys)
     return grouped.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),

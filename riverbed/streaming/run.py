@@ -91,13 +91,6 @@ def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
                 q.stop()
 
 
-def last_batch_id(query: StreamingQuery) -> int:
-    """Id of the last micro-batch the query ran in this run, -1 if none."""
-    progress = query.recentProgress
-    ids = [p["batchId"] for p in progress if p.get("numInputRows", 0) or p.get("batchId") is not None]
-    return max(ids) if ids else -1
-
-
 # Stateful streaming aggregates keep one state store per shuffle partition and touch
 # every store in every micro-batch.  Their key sets here (professions, city and state,
 # open windows) stay small at any input size, so a few partitions hold the state; the

@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from riverbed.operators import aggregates, records
 from riverbed.operators.records import CUSTOMER_FIELDS
