@@ -48,3 +48,14 @@ def test_archive_stream_equals_batch_read(spark, work):
     stream_out = topic_jobs.customer_topic_decode_job(spark, archive, f"{work}/job")
     batch = read_topic(spark, archive)
     assert stream_out.count() == batch.count() == 3
+
+
+def test_fan_out_outputs_agree(spark, work):
+    from riverbed.plans.topic_jobs import latest_emitted
+
+    archive = TopicArchive(f"{work}/topic")
+    append_records(spark, archive.path, [("1", "1,A,B,3,Pilot", 0, 0), ("2", "2,C,D,4,", 0, 1), ("1", "1,A,B,3,Pilot", 0, 2)])
+    complete = {tuple(r) for r in topic_jobs.fan_out_counts(spark, archive, f"{work}/fan").collect()}
+    assert complete == {("Pilot", 2), (None, 1)}
+    assert {tuple(r) for r in latest_emitted(spark, f"{work}/fan/update", ["profession"]).collect()} == complete
+    assert spark.read.parquet(f"{work}/fan/rows").count() == 3
