@@ -134,7 +134,7 @@ def fan_out_counts(spark: SparkSession, source: TopicSource, work: str) -> DataF
             .trigger(availableNow=True)
             .start()
         )
-    await_all(spark, [rows_q, update_q, complete_q])
+    await_all([rows_q, update_q, complete_q])
     return final_complete_output(spark, f"{work}/complete").select("profession", "count")
 
 
@@ -482,7 +482,7 @@ def decoded_customers_to_formats(spark: SparkSession, tables_dir: str, formats:
         file_sink(decoded, f"{work}/{fmt}", f"{work}/checkpoints/{fmt}", fmt).trigger(availableNow=True).start()
         for fmt in formats
     ]
-    await_all(spark, queries)
+    await_all(queries)
     ddl = fields_ddl(CUSTOMER_FIELDS)
     parts = [
         spark.read.schema(ddl).format(fmt).load(f"{work}/{fmt}").select(F.lit(fmt).alias("format"), "*")

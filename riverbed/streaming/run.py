@@ -69,22 +69,19 @@ def start_once(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
-def await_all(spark: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Sequence[StreamingQuery], poll_s: float = 0.1) -> None:
     """Wait for several queries; if any fails, stop the others and raise its error.
 
     Waiting on each query in turn would miss a failure of a later one while blocked on
-    an earlier one, so this waits on whichever terminates first.
+    an earlier one, so this polls all of them.  Only these queries are watched: a failure
+    of an unrelated query in the same session is not raised here.
     """
+    pending = list(queries)
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
-            for q in queries:
-                if not q.isActive and q.exception() is not None:
-                    raise q.exception()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+        while pending:
+            for q in list(pending):
+                if q.awaitTermination(poll_s):
+                    pending.remove(q)
     finally:
         for q in queries:
             if q.isActive:

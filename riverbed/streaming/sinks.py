@@ -101,14 +101,12 @@ def topic_sink(df: DataFrame, target: KafkaTopic | TopicArchive, checkpoint: str
 
 
 def write_batch_to_path(df: DataFrame, batch_id: int, path: str, batch_column: str = "batch") -> None:
-    """Replace the rows of batch ``batch_id`` in a Parquet table partitioned by batch."""
-    (
-        tag_batch(df, batch_id, batch_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_column)
-        .parquet(path)
-    )
+    """Replace the rows of batch ``batch_id`` in a Parquet table partitioned by batch.
+
+    The batch's rows go to their own ``<batch_column>=<id>`` folder, which a write
+    replaces as a whole, so a replayed batch replaces its rows and touches no other batch.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/{batch_column}={int(batch_id)}")
 
 
 def write_batch_to_jdbc(df: DataFrame, batch_id: int, store: StoreTable, batch_column: str = "batch") -> None:

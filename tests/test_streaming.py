@@ -106,7 +106,7 @@ def test_fan_out_failure_stops_all_and_raises(spark, work):
     good = lines.writeStream.format("noop").option("checkpointLocation", f"{work}/ck1").start()
     bad = lines.writeStream.foreachBatch(fail).option("checkpointLocation", f"{work}/ck2").start()
     with pytest.raises(Exception):
-        await_all(spark, [good, bad])
+        await_all([good, bad])
     assert not good.isActive and not bad.isActive
 
 
