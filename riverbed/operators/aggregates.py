@@ -76,14 +76,36 @@ def amount_stats_by(df: DataFrame, key: str = "category", amount: str = "amount"
 
 
 def windowed(time_column: str, duration: str) -> Column:
-    """Fixed event-time window of ``duration`` aligned to the epoch in UTC."""
+    """Fixed event-time window of ``duration`` aligned to the epoch in UTC (streaming)."""
     return F.window(time_column, duration)
 
 
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
+
+
+def duration_seconds(duration: str | int) -> int:
+    """Seconds in ``'10 minutes'``, ``'1 day'`` or a plain number of seconds."""
+    if isinstance(duration, int):
+        return duration
+    amount, unit = duration.split()
+    return int(amount) * UNIT_SECONDS[unit.lower().rstrip("s")]
+
+
+def time_bucket(time_column: str, duration: str | int) -> tuple[Column, Column]:
+    """Start and end of the fixed window holding each time, aligned to the epoch in UTC.
+
+    Plain arithmetic on epoch microseconds: unlike ``F.window`` it adds no NULL filter of
+    its own, which Spark would push below (and repeat) the decode of the time.
+    """
+    width = duration_seconds(duration) * 1_000_000
+    start = F.floor(F.unix_micros(F.col(time_column)) / F.lit(width)) * F.lit(width)
+    return F.timestamp_micros(start), F.timestamp_micros(start + F.lit(width))
+
+
 def windowed_totals(
     df: DataFrame,
     time_column: str = "txndate",
-    duration: str = "10 minutes",
+    duration: str | int = "10 minutes",
     keys: Sequence[str] = ("city", "state"),
     amount: str = "amount",
 ) -> DataFrame:
@@ -92,17 +114,14 @@ def windowed_totals(
     Rows without a time fall in a NULL window that is dropped after the aggregate, which
     keeps the filter from being pushed below (and repeating) the decode of the time.
     """
-    grouped = df.groupBy(windowed(time_column, duration).alias("w"), *keys).agg(
+    start, end = time_bucket(time_column, duration)
+    grouped = df.groupBy(start.alias("window_start"), end.alias("window_end"), *keys).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum(amount).alias("amount_total"),
         F.count(time_column).alias("_timed"),
     )
     return grouped.where(F.col("_timed") > 0).select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *keys,
-        "txn_count",
-        "amount_total",
+        "window_start", "window_end", *keys, "txn_count", "amount_total"
     )
 
 
@@ -130,17 +149,15 @@ def windowed_totals_stream(
 def windowed_counts(
     df: DataFrame,
     time_column: str = "timestamp",
-    duration: str = "1 day",
+    duration: str | int = "1 day",
     keys: Sequence[str] = ("profession",),
 ) -> DataFrame:
-    """Row counts per fixed event-time window and key."""
-    grouped = count_by(df, windowed(time_column, duration).alias("w"), *keys)
-    return grouped.select(
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        *keys,
-        "count",
+    """Row counts per fixed event-time window and key (rows without a time left out)."""
+    start, end = time_bucket(time_column, duration)
+    grouped = df.groupBy(start.alias("window_start"), end.alias("window_end"), *keys).agg(
+        F.count(F.lit(1)).alias("count"), F.count(time_column).alias("_timed")
     )
+    return grouped.where(F.col("_timed") > 0).select("window_start", "window_end", *keys, "count")
 
 
 def partition_offsets(df: DataFrame) -> DataFrame:

@@ -53,32 +53,41 @@ def file_batch_plan(lines: DataFrame, files_per_batch: int = 2) -> DataFrame:
 
 def late_rows(
     rows: DataFrame,
-    plan: DataFrame,
+    files_per_batch: int = 2,
     time_column: str = "txndate",
     delay_seconds: int = 600,
 ) -> DataFrame:
-    """Rows a watermark of ``delay`` drops when files stream in the planned batches.
+    """Rows a watermark of ``delay`` drops when files stream n per micro-batch.
 
-    ``plan`` maps file_name to batch_id.  With M(b) the greatest event time seen in
-    batches 0..b, a row of batch b is late when its time is at or before
-    M(b-2) - delay: the watermark a batch filters with trails the data by one batch.
-    The running maximum is taken over one row per batch, never over the rows.
+    ``rows`` holds every line of the landed files with file_name, file_time, line_no and
+    the event time (NULL where absent).  Files are ordered by (file_time, file_name) and
+    the i-th goes to batch ``i // n``.  With M(b) the greatest event time seen in batches
+    0..b, a row of batch b is late when its time is at or before M(b-2) - delay: the
+    watermark a batch filters with trails the data by one batch.
+
+    One aggregate reduces the rows to one row per file; batch order and running maxima
+    are taken over files and batches, and each row is then matched to its file's cutoff.
     """
-    # rows without a time take part in no maximum and are never late (NULL compares
-    # false), so they need no filter of their own
-    timed = rows.join(plan.select("file_name", "batch_id"), "file_name")
-    batch_max = timed.groupBy("batch_id").agg(F.max(time_column).alias("_batch_max"))
-    # every planned batch takes part, also one whose rows all lack a time
-    batches = plan.select("batch_id").distinct().join(batch_max, "batch_id", "left")
+    files = rows.groupBy("file_name", "file_time").agg(F.max(time_column).alias("_file_max"))
+    order = Window.orderBy("file_time", "file_name")
+    files = files.select(
+        "file_name",
+        F.floor((F.row_number().over(order) - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
+        "_file_max",
+    )
+    batches = files.groupBy("batch_id").agg(F.max("_file_max").alias("_batch_max"))
     running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     seen = batches.select("batch_id", F.max("_batch_max").over(running).alias("_seen_max"))
     cutoffs = seen.select(
         "batch_id",
         (F.lag("_seen_max", 2).over(Window.orderBy("batch_id")) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("cutoff"),
     ).where(F.col("cutoff").isNotNull())
+    file_cutoffs = files.join(cutoffs, "batch_id").select("file_name", "batch_id", "cutoff")
+    # A row without a time is never late.  Written with coalesce, the condition implies
+    # no NOT NULL filter that Spark would push below (and repeat) the decode of the time.
     return (
-        timed.join(cutoffs, "batch_id")
-        .where(F.col(time_column) <= F.col("cutoff"))
+        rows.join(file_cutoffs, "file_name")
+        .where(F.coalesce(F.col(time_column) <= F.col("cutoff"), F.lit(False)))
         .select("file_name", "line_no", time_column, "batch_id", "cutoff")
     )
 

@@ -234,9 +234,8 @@ def file_batch_plan(spark: SparkSession, tables_dir: str, files_per_batch: int =
 def late_txn_rows(spark: SparkSession, tables_dir: str, files_per_batch: int = 2, delay_seconds: int = 600) -> DataFrame:
     """Transaction lines a 10-minute watermark drops when files stream two per batch."""
     lines = read_table(spark, tables_dir, "txn_files")
-    plan = ordering.file_batch_plan(lines, files_per_batch)
-    timed = records.decode_csv(nonempty(lines), TXN_FIELDS[:2], keep=LINE_KEEP)
-    return ordering.late_rows(timed, plan, "txndate", delay_seconds)
+    timed = records.decode_csv(lines, TXN_FIELDS[:2], keep=("file_name", "file_time", "line_no"))
+    return ordering.late_rows(timed, files_per_batch, "txndate", delay_seconds)
 
 
 def validated_lines_job(
