@@ -88,22 +88,25 @@ def decode_csv(
     fields: Sequence[tuple[str, str]] = CUSTOMER_FIELDS,
     value: str = "value",
     keep: Sequence[str] = (),
+    fence: bool = False,
 ) -> DataFrame:
     """Decode one CSV record per row by position into typed columns; no row is dropped.
 
     Missing and empty fields are NULL, fields past the last declared one are ignored, and
     a field whose text is not a plain value of its type is NULL.  Quoted fields may hold
     commas.  A NULL or empty record gives all fields NULL.
+
+    Spark pushes a filter on a decoded field below the decode, parsing each row twice.
+    With ``fence`` the fields come out of a one-row generator, which filters cannot pass,
+    so a later filter (including the NOT NULL filter Spark adds for event-time windows)
+    runs on the parsed fields.
     """
     rec = "_rec"
     parsed = df.select(*keep, csv_fields(_text(df, value), len(fields)).alias(rec))
-    return parsed.select(
-        *keep,
-        *(
-            parse_text_field(F.col(f"{rec}.f{i}"), t).alias(n)
-            for i, (n, t) in enumerate(fields, start=1)
-        ),
-    )
+    typed = [parse_text_field(F.col(f"{rec}.f{i}"), t).alias(n) for i, (n, t) in enumerate(fields, start=1)]
+    if fence:
+        return parsed.select(*keep, F.inline(F.array(F.struct(*typed))))
+    return parsed.select(*keep, *typed)
 
 
 def decode_json(

@@ -134,9 +134,9 @@ def book_json_dir_after_1900_job(
 # ---------------------------------------------------------------- transaction files
 
 
-def decoded_txns(lines: DataFrame) -> DataFrame:
+def decoded_txns(lines: DataFrame, fence: bool = False) -> DataFrame:
     """Non-empty transaction lines decoded by position into typed transaction fields."""
-    return records.decode_csv(nonempty(lines), TXN_FIELDS, keep=LINE_KEEP)
+    return records.decode_csv(nonempty(lines), TXN_FIELDS, keep=LINE_KEEP, fence=fence)
 
 
 def txn_files_decode_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2) -> DataFrame:
@@ -189,7 +189,7 @@ def windowed_totals_append_job(
     Rows arriving behind the watermark (latest event time seen minus ``delay``) are
     dropped; windows still open at the end are not output.  State is checkpointed.
     """
-    decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
+    decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch), fence=True)
     timed = decoded.where(F.col("txndate").isNotNull()).withWatermark("txndate", delay)
     totals = aggregates.windowed_totals_stream(timed, "txndate", window, ("city", "state"))
     with state_partitions(spark):

@@ -44,3 +44,18 @@ def test_each_row_is_parsed_once(spark, tables_dir):
     for job in (topic_jobs.customer_store_upsert, landing_jobs.windowed_city_state_totals, topic_jobs.customer_age_stats_by_profession):
         final = plan_text(job(spark, tables_dir))
         assert final.count("from_csv(") == 1, job.__name__
+
+
+def test_fenced_decode_keeps_filters_above_the_parse(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from riverbed.operators import records
+    from riverbed.operators.records import TXN_FIELDS
+    from riverbed.sources.tables import read_table
+
+    lines = read_table(spark, tables_dir, "txn_files")
+    plain = records.decode_csv(lines, TXN_FIELDS).where(F.col("txndate").isNotNull())
+    fenced = records.decode_csv(lines, TXN_FIELDS, fence=True).where(F.col("txndate").isNotNull())
+    assert plan_text(plain).count("from_csv(") > 1
+    assert plan_text(fenced).count("from_csv(") == 1
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, fenced.collect()), key=str)
