@@ -59,3 +59,24 @@ def test_fan_out_outputs_agree(spark, work):
     assert complete == {("Pilot", 2), (None, 1)}
     assert {tuple(r) for r in latest_emitted(spark, f"{work}/fan/update", ["profession"]).collect()} == complete
     assert spark.read.parquet(f"{work}/fan/rows").count() == 3
+
+
+def test_kafka_adapter_asks_spark_for_its_kafka_source(spark):
+    import json
+
+    import pytest
+
+    from riverbed.sources.topics import KafkaTopic, offsets_json
+
+    assert json.loads(offsets_json("customers", {1: -2, 0: 50})) == {"customers": {"0": 50, "1": -2}}
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, KafkaTopic("customers", "localhost:9"), streaming=True, starting_offsets={0: 50}).schema
+
+
+def test_console_sink_runs_to_completion(spark, work):
+    from riverbed.streaming.run import start_once
+    from riverbed.streaming.sinks import console_sink
+
+    archive = TopicArchive(f"{work}/topic")
+    append_records(spark, archive.path, [("1", "1,A,B,3,Pilot", 0, 0)])
+    start_once(console_sink(read_topic(spark, archive, streaming=True).select("offset"), rows=5, checkpoint=f"{work}/ck"))
