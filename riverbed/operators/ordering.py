@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riverbed.session import ensure_checkpoint_dir
+
 
 def head(df: DataFrame, order: Sequence[str | Column], n: int = 3, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based position.
@@ -34,19 +36,74 @@ def preview(df: DataFrame, order: Sequence[str] | None = None, n: int = 20) -> P
     return Preview(df.schema, rows)
 
 
+def _range_parts(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, tagged with their partition index."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return ranged.withColumn("_part", F.spark_partition_id())
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back.
+
+    Range partitioning samples its bounds each time the plan runs, so the two branches
+    of a rank (partition sizes, and the rows themselves) must read one written copy.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def global_rank(df: DataFrame, order: Sequence[str], name: str = "rank", partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in the total order ``order`` (which must be unique).
+
+    The rows are never gathered in one task: they are range-partitioned on the order,
+    numbered inside each partition, and shifted by the row counts of the partitions
+    before them, a table of one row per partition.
+    """
+    parts = _range_parts(df, order, partitions)
+    # the id's low 33 bits count rows within the task, in the sorted order
+    local = _materialized(
+        parts.withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33) + 1
+        )
+    )
+    sizes = local.groupBy("_part").agg(F.max("_local").alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    # one row per partition: a size bound set by the partition count
+    ranked = local.join(F.broadcast(offsets), "_part")
+    return ranked.select(*df.columns, (F.col("_before") + F.col("_local")).alias(name))
+
+
+def running_max(df: DataFrame, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Each row with the maximum of ``value`` over all rows up to it in ``order``.
+
+    Computed per range partition, then carried across partitions with the maxima of the
+    partitions before each one (one row per partition), so no task sees every row.
+    """
+    parts = _range_parts(df, [order], partitions)
+    upto = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _materialized(parts.withColumn("_local_max", F.max(value).over(upto)))
+    part_max = local.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = part_max.select("_part", F.max("_part_max").over(earlier).alias("_carried"))
+    joined = local.join(F.broadcast(carried), "_part")
+    return joined.select(*df.columns, F.greatest("_local_max", "_carried").alias(name))
+
+
 def file_batch_plan(lines: DataFrame, files_per_batch: int = 2) -> DataFrame:
     """Which micro-batch reads each landed file when a stream takes n files per batch.
 
     Files are ordered by modification time, ties by name; the i-th file (from 0) goes to
-    batch ``i // n``.  Lines are counted per file first, so the global ordering step sees
-    one row per file rather than one per line.
+    batch ``i // n``.  Lines are counted per file first, and the files are ranked
+    without gathering them in one task.
     """
     files = lines.groupBy("file_name", "file_time").agg(F.count(F.lit(1)).alias("lines"))
-    order = Window.orderBy("file_time", "file_name")
-    return files.select(
+    ranked = global_rank(files, ["file_time", "file_name"], "_rank")
+    return ranked.select(
         "file_name",
         "file_time",
-        F.floor((F.row_number().over(order) - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
+        F.floor((F.col("_rank") - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
         "lines",
     )
 
@@ -65,23 +122,24 @@ def late_rows(
     0..b, a row of batch b is late when its time is at or before M(b-2) - delay: the
     watermark a batch filters with trails the data by one batch.
 
-    One aggregate reduces the rows to one row per file; batch order and running maxima
-    are taken over files and batches, and each row is then matched to its file's cutoff.
+    One aggregate reduces the rows to one row per file; files are ranked and batch maxima
+    carried forward without gathering them in one task, and each row is then matched to
+    its file's cutoff.
     """
     files = rows.groupBy("file_name", "file_time").agg(F.max(time_column).alias("_file_max"))
-    order = Window.orderBy("file_time", "file_name")
-    files = files.select(
+    ranked = global_rank(files, ["file_time", "file_name"], "_rank")
+    files = ranked.select(
         "file_name",
-        F.floor((F.row_number().over(order) - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
+        F.floor((F.col("_rank") - 1) / F.lit(files_per_batch)).cast("bigint").alias("batch_id"),
         "_file_max",
     )
     batches = files.groupBy("batch_id").agg(F.max("_file_max").alias("_batch_max"))
-    running = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    seen = batches.select("batch_id", F.max("_batch_max").over(running).alias("_seen_max"))
+    seen = running_max(batches, "batch_id", "_batch_max", "_seen_max")
+    # M(b-2) is carried to batch b by shifting the batch id; batch ids are dense from 0
     cutoffs = seen.select(
-        "batch_id",
-        (F.lag("_seen_max", 2).over(Window.orderBy("batch_id")) - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("cutoff"),
-    ).where(F.col("cutoff").isNotNull())
+        (F.col("batch_id") + 2).alias("batch_id"),
+        (F.col("_seen_max") - F.expr(f"INTERVAL {delay_seconds} SECONDS")).alias("cutoff"),
+    )
     file_cutoffs = files.join(cutoffs, "batch_id").select("file_name", "batch_id", "cutoff")
     # A row without a time is never late.  Written with coalesce, the condition implies
     # no NOT NULL filter that Spark would push below (and repeat) the decode of the time.

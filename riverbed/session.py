@@ -50,3 +50,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work root for one run of ``job``."""
     return f"{work_root(spark)}/riverbed/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared work root if it has no folder yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(f"{work_root(spark)}/riverbed/rdd-checkpoints")
+    return sc.getCheckpointDir()

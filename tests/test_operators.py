@@ -146,3 +146,22 @@ def test_replay_predicate(spark):
     df = spark.createDataFrame(rows, "partition INT, offset BIGINT")
     got = {tuple(r) for r in df.where(replay_predicate({0: 3, 1: -1, 2: -2})).collect()}
     assert got == {(0, 3), (0, 4)} | {(2, o) for o in range(5)}
+
+
+def test_global_rank_and_running_max_match_python(spark):
+    from riverbed.operators.ordering import global_rank, running_max
+
+    rnd = random.Random(11)
+    rows = [(rnd.randrange(1000), f"n{i:05d}", rnd.choice([None, rnd.randrange(10**6)])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "t INT, name STRING, v INT")
+    ranked = {r["name"]: r["rank"] for r in global_rank(df, ["t", "name"], partitions=7).collect()}
+    expected = {name: i + 1 for i, (_, name, _) in enumerate(sorted(rows, key=lambda r: (r[0], r[1])))}
+    assert ranked == expected
+    keyed = spark.createDataFrame([(i, v) for i, (_, _, v) in enumerate(rows)], "k INT, v INT")
+    got = {r["k"]: r["m"] for r in running_max(keyed, "k", "v", "m", partitions=5).collect()}
+    best, want = None, {}
+    for i, (_, _, v) in enumerate(rows):
+        if v is not None:
+            best = v if best is None else max(best, v)
+        want[i] = best
+    assert got == want
