@@ -20,12 +20,11 @@ from riverbed.functions.fields import utc_date
 from riverbed.operators import aggregates, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, TXN_FIELDS
 from riverbed.session import new_work_dir
-from riverbed.plans.topic_jobs import latest_emitted, quarantine_writer, read_quarantined
 from riverbed.sources.landing import LandingDir, read_parquet_dir
 from riverbed.sources.samples import csv_sample_types, json_sample_types
 from riverbed.sources.tables import read_table
 from riverbed.streaming.run import start_once, state_partitions
-from riverbed.streaming.sinks import batch_recorder, file_sink
+from riverbed.streaming.sinks import batch_recorder, file_sink, latest_emitted, quarantine_writer, read_quarantined
 
 LINE_KEEP = ("file_name", "line_no")
 DECLARED_CUSTOMER = (

@@ -25,12 +25,15 @@ from riverbed.streaming.run import await_all, run_until_caught_up, start_once, s
 from riverbed.streaming.sinks import (
     batch_recorder,
     file_sink,
+    final_complete_output,
+    latest_emitted,
     preview_recorder,
+    quarantine_writer,
     read_csv_output,
+    read_quarantined,
     read_recorded,
     table_batch_writer,
     topic_sink,
-    write_batch_to_path,
 )
 
 TOPIC_KEEP = ("partition", "offset")
@@ -80,23 +83,6 @@ def start_profession_counts(
         return with_trigger(writer, trigger).start()
 
 
-def latest_emitted(spark: SparkSession, out: str, keys: Sequence[str], first_batch: int | None = None) -> DataFrame:
-    """Latest emitted row per key among recorded batches (from ``first_batch`` on)."""
-    rec = read_recorded(spark, out)
-    if first_batch is not None:
-        rec = rec.where(F.col("batch") >= first_batch)
-    values = [c for c in rec.columns if c not in (*keys, "batch")]
-    latest = rec.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
-    return latest.select(*keys, *(F.col(f"_v.{c}").alias(c) for c in values))
-
-
-def final_complete_output(spark: SparkSession, out: str) -> DataFrame:
-    """The rows a complete-mode output emitted in its last batch."""
-    rec = read_recorded(spark, out)
-    last = rec.agg(F.max("batch").alias("batch"))
-    return rec.join(last, "batch").drop("batch")
-
-
 def profession_counts_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of customer records per profession over the customer topic.
 
@@ -263,32 +249,6 @@ def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 
-def quarantine_writer(clean: str, quarantine: str, keep: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function sending valid rows to one table, malformed to another.
-
-    The quarantine keeps ``keep`` and the raw text.  Each output replaces its own rows
-    for a replayed batch id.  The batch is cached so that it is decoded once for both.
-    """
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            write_batch_to_path(df.where(F.col("status") == "valid").drop("status"), batch_id, clean)
-            malformed = df.where(F.col("status") == "malformed").select(*keep, "raw")
-            write_batch_to_path(malformed, batch_id, quarantine)
-        finally:
-            df.unpersist()
-
-    return write
-
-
-def read_quarantined(spark: SparkSession, clean: str, quarantine: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Clean and quarantined rows read back together with a status column."""
-    ok = spark.read.parquet(clean).select(*keep, F.lit("valid").alias("status"), "raw", *fields)
-    bad = spark.read.parquet(quarantine).select(*keep, F.lit("malformed").alias("status"), "raw", *(F.lit(None).cast(dict(ok.dtypes)[f]).alias(f) for f in fields))
-    return ok.unionByName(bad)
-
-
 def validated_topic_job(
     spark: SparkSession,
     source: TopicSource,

@@ -7,7 +7,7 @@ import pytest
 from riverbed.operators import aggregates, records
 from riverbed.operators.records import CUSTOMER_FIELDS
 from riverbed.plans import landing_jobs
-from riverbed.plans.topic_jobs import final_complete_output, latest_emitted
+from riverbed.streaming.sinks import final_complete_output, latest_emitted
 from riverbed.sources.landing import LandingDir
 from riverbed.streaming.run import await_all, run_until_caught_up, start_once, state_partitions
 from riverbed.streaming.sinks import batch_recorder, file_sink, read_csv_output, read_recorded

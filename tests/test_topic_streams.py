@@ -51,7 +51,7 @@ def test_archive_stream_equals_batch_read(spark, work):
 
 
 def test_fan_out_outputs_agree(spark, work):
-    from riverbed.plans.topic_jobs import latest_emitted
+    from riverbed.streaming.sinks import latest_emitted
 
     archive = TopicArchive(f"{work}/topic")
     append_records(spark, archive.path, [("1", "1,A,B,3,Pilot", 0, 0), ("2", "2,C,D,4,", 0, 1), ("1", "1,A,B,3,Pilot", 0, 2)])
