@@ -1,5 +1,5 @@
 -- Micro-batch of each landed customer file at two files per batch.
-SELECT file_name, file_time,
+SELECT file_name, file_time AT TIME ZONE 'UTC' AS file_time,
        ((row_number() OVER (ORDER BY file_time, file_name) - 1) // 2)::BIGINT AS batch_id,
        lines
 FROM (

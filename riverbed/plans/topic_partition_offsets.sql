@@ -3,7 +3,7 @@ SELECT topic, "partition",
        MIN("offset") AS first_offset,
        MAX("offset") AS last_offset,
        COUNT(DISTINCT "offset")::BIGINT AS records,
-       MIN("timestamp") AS first_time,
-       MAX("timestamp") AS last_time
+       MIN("timestamp") AT TIME ZONE 'UTC' AS first_time,
+       MAX("timestamp") AT TIME ZONE 'UTC' AS last_time
 FROM customer_feed
 GROUP BY topic, "partition"
