@@ -198,3 +198,12 @@ def batch_audit(df: DataFrame, batch: str = "batch", id_column: str = "custid")
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "customers",
     )
+
+
+def refund_share_by(df: DataFrame, keys: Sequence[str | Column], amount: str = "amount") -> DataFrame:
+    """Per group: transactions, refunds (negative amounts) and the refunds' share of them."""
+    out = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        F.count_if(F.col(amount) < 0).alias("refunds"),
+    )
+    return out.withColumn("refund_share", F.col("refunds") / F.col("txn_count"))

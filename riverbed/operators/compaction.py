@@ -64,3 +64,21 @@ def upsert_latest(
         *(F.when(from_update, F.col(f"u.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in fields),
         F.when(from_update, F.lit("feed")).otherwise(F.lit("store")).alias("source"),
     )
+
+
+def current_rows(
+    table: DataFrame,
+    key: str = "custid",
+    fields: Sequence[str] = ("firstname", "lastname", "age", "profession"),
+    version: str = "batch",
+) -> DataFrame:
+    """One row per key of a table that loads appended to: the row of the newest version.
+
+    Ties between different rows of that version go to the least by ``fields`` (NULLs
+    first, strings in byte order).  A single ``min`` over a struct led by the negated
+    version, so each key is reduced before the shuffle.
+    """
+    best = table.groupBy(key).agg(F.min(F.struct((-F.col(version)).alias("_v"), *fields)).alias("c"))
+    return best.where(F.col(key).isNotNull()).select(
+        key, *(F.col(f"c.{f}").alias(f) for f in fields), (-F.col("c._v")).alias(version)
+    )

@@ -318,3 +318,14 @@ def payment_totals_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         "amount",
     )
     return aggregates.totals_by(keyed, ["txn_day", "payment"])
+
+
+def txn_refund_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of refunds (negative amounts) per city, state and UTC day, to watch refund spikes.
+
+    Lines without a transaction time are left out.
+    """
+    decoded = decoded_txns(read_table(spark, tables_dir, "txn_files"))
+    keyed = decoded.select("city", "state", utc_date(F.col("txndate")).alias("txn_day"), "amount")
+    shares = aggregates.refund_share_by(keyed, ["city", "state", "txn_day"])
+    return shares.where(F.col("txn_day").isNotNull())

@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riverbed.operators import aggregates, ordering
+from riverbed.operators import aggregates, compaction, ordering
 from riverbed.sources.store import StoreTable, read_connector, read_store, read_store_sliced
 from riverbed.sources.tables import table_path
 
@@ -56,3 +56,8 @@ def store_connector_read(spark: SparkSession, tables_dir: str, connector: str =
 def store_batch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch id: rows, distinct rows, repeated rows and customers, to find double writes."""
     return aggregates.batch_audit(read_store(spark, customer_store(tables_dir)), "batch", "custid")
+
+
+def store_latest_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table's current row per customer: newest batch, ties by the least row."""
+    return compaction.current_rows(read_store(spark, customer_store(tables_dir)))

@@ -100,3 +100,22 @@ def test_payment_totals_by_day(spark, tables_dir):
             total[(day, pay)] = amt if total[(day, pay)] is None else total[(day, pay)] + amt
     got = {(str(r["txn_day"]) if r["txn_day"] else None, r["payment"]): (r["txn_count"], r["amount_total"]) for r in landing_jobs.payment_totals_by_day(spark, tables_dir).collect()}
     assert got == {k: (n, total[k]) for k, n in count.items()}
+
+
+def test_txn_refund_share_by_city(spark, tables_dir):
+    assert_same(landing_jobs.txn_refund_share_by_city(spark, tables_dir), tables_dir, reference_sql("txn_refund_share_by_city"))
+
+
+def test_store_latest_by_customer(spark, tables_dir):
+    from riverbed.plans import store_jobs
+
+    store = pd.read_parquet(os.path.join(tables_dir, "customer_store.parquet"))
+    best = {}
+    for r in store.itertuples(index=False):
+        row = tuple(None if (x is None or (isinstance(x, float) and x != x)) else x for x in (r.firstname, r.lastname, r.age, r.profession))
+        row = (row[0], row[1], None if row[2] is None else int(row[2]), row[3])
+        key = (-int(r.batch), *[(x is not None, x) for x in row])
+        if r.custid not in best or key < best[r.custid][0]:
+            best[r.custid] = (key, (*row, int(r.batch)))
+    got = {r["custid"]: tuple(r)[1:] for r in store_jobs.store_latest_by_customer(spark, tables_dir).collect()}
+    assert got == {int(c): v for c, (_, v) in best.items()}
