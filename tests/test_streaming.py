@@ -142,3 +142,17 @@ def test_complete_output_is_last_batch(spark, work):
     batch_recorder(f"{work}/c")(df.where("count = 2"), 1)
     batch_recorder(f"{work}/c")(df.where("count = 2"), 1)
     assert [tuple(r) for r in final_complete_output(spark, f"{work}/c").collect()] == [("a", 2)]
+
+
+def test_batch_preview_keeps_schema_and_bounded_rows(spark, work):
+    from riverbed.plans.topic_jobs import batch_preview_job
+
+    landing = LandingDir(f"{work}/in")
+    write_files(landing.path, [[PILOT, NURSE, ACTOR], [NO_PROF, PILOT]])
+    decoded = records.decode_csv(landing.lines(spark, max_files_per_trigger=1), CUSTOMER_FIELDS, keep=("line_no",))
+    rows = batch_preview_job(spark, decoded, f"{work}/job", n=2).collect()
+    by_batch = {}
+    for r in rows:
+        by_batch.setdefault(r["batch_id"], []).append(r)
+    assert sorted(by_batch) == [0, 1] and all(len(v) == 2 for v in by_batch.values())
+    assert rows[0]["schema"] == "struct<line_no:int,custid:int,firstname:string,lastname:string,age:int,profession:string>"
