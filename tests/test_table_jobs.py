@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
@@ -12,6 +13,12 @@ from riverbed.plans import landing_jobs, topic_jobs
 from tests import brute
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request):
+    """The sf0.01 tables and the small tables with NULLs, repeated rows and keys."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
 @pytest.fixture(scope="module")
 def feed(tables_dir):
     return brute.table(tables_dir, "customer_feed")
