@@ -109,11 +109,20 @@ def write_batch_to_path(df: DataFrame, batch_id: int, path: str, batch_column: s
     df.write.mode("overwrite").parquet(f"{path}/{batch_column}={int(batch_id)}")
 
 
-def write_batch_to_jdbc(df: DataFrame, batch_id: int, store: StoreTable, batch_column: str = "batch") -> None:
+def write_batch_to_jdbc(
+    df: DataFrame,
+    batch_id: int,
+    store: StoreTable,
+    batch_column: str = "batch",
+    job_id: str | None = None,
+    job_column: str = "job",
+) -> None:
     """Replace the rows of batch ``batch_id`` in a database table, then append the batch.
 
-    The delete makes a replayed batch replace its own rows.  The target table must belong
-    to one checkpoint, since batch ids restart at 0 under a new one.
+    The delete makes a replayed batch replace its own rows.  Batch ids restart at 0 under
+    a new checkpoint, so give a ``job_id`` that lives as long as the checkpoint when
+    several checkpoints write one table: rows are tagged with it and the delete is
+    scoped to it.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -122,24 +131,32 @@ def write_batch_to_jdbc(df: DataFrame, batch_id: int, store: StoreTable, batch_c
         props.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(store.url, props)
     try:
-        meta = conn.getMetaData()
-        tables = meta.getTables(None, None, store.table, None)
+        tables = conn.getMetaData().getTables(None, None, store.table, None)
         if tables.next():
-            stmt = conn.prepareStatement(f'DELETE FROM {store.table} WHERE "{batch_column}" = ?')
+            where = f'"{batch_column}" = ?' + (f' AND "{job_column}" = ?' if job_id is not None else "")
+            stmt = conn.prepareStatement(f"DELETE FROM {store.table} WHERE {where}")
             stmt.setLong(1, batch_id)
+            if job_id is not None:
+                stmt.setString(2, job_id)
             stmt.executeUpdate()
             stmt.close()
     finally:
         conn.close()
-    tag_batch(df, batch_id, batch_column).write.jdbc(store.url, store.table, mode="append", properties=dict(store.properties))
+    out = tag_batch(df, batch_id, batch_column)
+    if job_id is not None:
+        out = out.withColumn(job_column, F.lit(job_id))
+    out.write.jdbc(store.url, store.table, mode="append", properties=dict(store.properties))
+
 
+def table_batch_writer(store: StoreTable, batch_column: str = "batch", job_id: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each micro-batch to a table, tagged by id.
 
-def table_batch_writer(store: StoreTable, batch_column: str = "batch") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each micro-batch to a table, tagged by id."""
+    ``job_id`` scopes the rows of one checkpoint in a database table written by several.
+    """
 
     def write(df: DataFrame, batch_id: int) -> None:
         if store.url:
-            write_batch_to_jdbc(df, batch_id, store, batch_column)
+            write_batch_to_jdbc(df, batch_id, store, batch_column, job_id)
         else:
             write_batch_to_path(df, batch_id, store.path, batch_column)
 
