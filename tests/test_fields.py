@@ -6,6 +6,7 @@ from riverbed.functions.fields import plain_decimal, plain_int, split_fields, ut
 from riverbed.operators import records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS
 
+# Customer lines made up for the test, dirty on purpose (short, long, quoted, padded, mistyped).
 CUSTOMER_LINES = [
     "1,Ana,Ito,34,Pilot",
     "2,Bo,Lee,41,",
@@ -97,6 +98,7 @@ def test_json_array_and_object_messages(spark):
     assert objects[3][1] == '{"custid":6,"firstname":"Fa,y","lastname":"Xu","age":52,"profession":"Actor"}'
 
 
+# Book messages made up for the test, including broken and mistyped JSON.
 BOOK_LINES = [
     '{"title":"A","author":"P","year_written":1865,"edition":"E1","price":12.7}',
     '{"title":"B","author":"Q","year_written":1900,"edition":"E1","price":5}',

@@ -13,6 +13,7 @@ from tests.landing import write_files
 
 
 def test_csv_dir_stream_binds_by_position(spark, work):
+    # made-up customer lines, one with a mistyped age
     write_files(f"{work}/in", [['1,Ana,Ito,34,Pilot', '2," Bo ",Lee,x,'], ["3,Cy,Ng"]])
     df = read_csv_dir(spark, f"{work}/in", "Custid INT, Fname STRING, Lname STRING, Age INT, prof STRING")
     start_once(file_sink(df.select("custid", "age", "prof"), f"{work}/out", f"{work}/ck"))

@@ -13,6 +13,7 @@ from riverbed.streaming.run import await_all, run_until_caught_up, start_once, s
 from riverbed.streaming.sinks import batch_recorder, file_sink, read_csv_output, read_recorded
 from tests.landing import write_files
 
+# Customer records made up for the test.
 PILOT, NURSE, ACTOR, NO_PROF = "1,Ana,Ito,34,Pilot", "2,Bo,Lee,41,Nurse", "3,Cy,Ng,20,Actor", "4,Di,Oz,29,"
 
 

@@ -9,6 +9,7 @@ from riverbed.streaming.sinks import read_recorded, table_batch_writer
 
 
 def append_records(spark, path, rows):
+    """Append topic records made up for the test to an archive folder."""
     records = [
         (k.encode() if k else None, v.encode() if v is not None else None, "customers", p, o, dt.datetime(2026, 3, 1, 0, 0, o), 0)
         for k, v, p, o in rows
