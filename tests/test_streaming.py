@@ -157,3 +157,14 @@ def test_batch_preview_keeps_schema_and_bounded_rows(spark, work):
         by_batch.setdefault(r["batch_id"], []).append(r)
     assert sorted(by_batch) == [0, 1] and all(len(v) == 2 for v in by_batch.values())
     assert rows[0]["schema"] == "struct<line_no:int,custid:int,firstname:string,lastname:string,age:int,profession:string>"
+
+
+def test_back_to_back_batches_stop_when_caught_up(spark, work):
+    from riverbed.streaming.run import with_trigger
+
+    landing = LandingDir(f"{work}/in")
+    write_files(landing.path, [[PILOT], [NURSE, ACTOR]])
+    decoded = records.decode_csv(landing.lines(spark), CUSTOMER_FIELDS)
+    q = with_trigger(file_sink(decoded, f"{work}/out", f"{work}/ck"), "continuous_batches").start()
+    run_until_caught_up(q)
+    assert not q.isActive and spark.read.parquet(f"{work}/out").count() == 3
