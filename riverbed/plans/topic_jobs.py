@@ -1,7 +1,9 @@
 """Jobs over a topic: decode, validate, count, compact, replay and deliver messages.
 
 Each job takes the topic as a :class:`~riverbed.sources.topics.TopicSource`, so the same
-code reads a Kafka topic or an archive of its records.  The ``(spark, tables_dir)``
+code reads a Kafka topic or an archive of its records.  ``limits`` bounds each
+micro-batch: ``{"max_files_per_trigger": n}`` on an archive, ``{"max_offsets_per_trigger": n}``
+on Kafka.  The ``(spark, tables_dir)``
 functions at the bottom run a job over the ``customer_feed`` and ``book_feed`` archives
 kept in a tables folder; streaming ones write under a fresh folder in the session's
 checkpoint root and return their output read back.
@@ -95,14 +97,14 @@ def profession_counts_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_emitted(spark, f"{work}/emitted", ["profession"]).select("profession", "count")
 
 
-def fan_out_counts(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
+def fan_out_counts(spark: SparkSession, source: TopicSource, work: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """One topic feeding three outputs, each with its own checkpoint.
 
     Decoded rows are appended to a Parquet folder, counts per profession go out in update
     mode and in complete mode.  A failure of any output stops all and is raised.
     Returns the complete-mode output after the last batch.
     """
-    decoded = records.decode_csv(read_topic(spark, source, streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
+    decoded = records.decode_csv(read_topic(spark, source, streaming=True, **(limits or {})), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     counts = aggregates.count_by(decoded.select("profession"), "profession")
     rows_q = file_sink(decoded, f"{work}/rows", f"{work}/checkpoints/rows").trigger(availableNow=True).start()
     with state_partitions(spark):
@@ -182,9 +184,10 @@ def customer_topic_decode_job(
     source: TopicSource,
     work: str,
     trigger: str = "available_now",
+    limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Stream a topic from its earliest offsets, decode customers, append to Parquet."""
-    decoded = records.decode_csv(read_topic(spark, source, streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
+    decoded = records.decode_csv(read_topic(spark, source, streaming=True, **(limits or {})), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     q = with_trigger(file_sink(decoded, f"{work}/rows", f"{work}/checkpoint"), trigger).start()
     run_until_caught_up(q)
     return spark.read.parquet(f"{work}/rows")
@@ -255,9 +258,10 @@ def validated_topic_job(
     validate: Callable[[DataFrame], DataFrame],
     fields: Sequence[str],
     work: str,
+    limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Stream a topic through a validator into clean and quarantine tables."""
-    stream = validate(read_topic(spark, source, streaming=True))
+    stream = validate(read_topic(spark, source, streaming=True, **(limits or {})))
     q = (
         stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
         .foreachBatch(quarantine_writer(f"{work}/clean", f"{work}/quarantine", TOPIC_KEEP))
@@ -300,6 +304,7 @@ def topic_to_csv_files(
     schema_ddl: str,
     out: str,
     checkpoint: str,
+    limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Stream a topic from its earliest offsets, decode it, append to a CSV folder.
 
@@ -307,7 +312,7 @@ def topic_to_csv_files(
     one after new input adds only the new rows, and a new checkpoint over a written
     folder is refused.  Returns the folder read back with ``schema_ddl``.
     """
-    decoded = decode(read_topic(spark, source, streaming=True))
+    decoded = decode(read_topic(spark, source, streaming=True, **(limits or {})))
     start_once(file_sink(decoded, out, checkpoint, "csv"))
     return read_csv_output(spark, out, schema_ddl)
 
@@ -347,9 +352,10 @@ def transcode_to_topic(
     target,
     checkpoint: str,
     topic: str,
+    limits: Mapping[str, int] | None = None,
 ) -> None:
     """Stream a topic through a transcoder and publish the result to another topic."""
-    start_once(topic_sink(transcode(read_topic(spark, source, streaming=True)), target, checkpoint, topic))
+    start_once(topic_sink(transcode(read_topic(spark, source, streaming=True, **(limits or {}))), target, checkpoint, topic))
 
 
 def read_published(spark: SparkSession, archive: TopicArchive) -> DataFrame:
@@ -383,13 +389,14 @@ def topic_to_store(
     checkpoint: str,
     trigger: str = "available_now",
     starting_offsets: Mapping[int, int] | str = "earliest",
+    limits: Mapping[str, int] | None = None,
 ) -> None:
     """Append each micro-batch of a transformed topic to a table, tagged with its batch id.
 
     The checkpoint is required: batch ids then continue across restarts and a replayed
     batch replaces its own rows instead of doubling them.
     """
-    stream = transform(read_topic(spark, source, streaming=True, starting_offsets=starting_offsets))
+    stream = transform(read_topic(spark, source, streaming=True, starting_offsets=starting_offsets, **(limits or {})))
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table_batch_writer(store))
     run_until_caught_up(with_trigger(writer, trigger).start())
 
@@ -457,12 +464,12 @@ def decoded_customers_to_formats(spark: SparkSession, tables_dir: str, formats:
 # ---------------------------------------------------------------- line feed
 
 
-def nonempty_line_fields_job(spark: SparkSession, source: TopicSource, work: str) -> DataFrame:
+def nonempty_line_fields_job(spark: SparkSession, source: TopicSource, work: str, limits: Mapping[str, int] | None = None) -> DataFrame:
     """Messages read as text lines, five-field ones picked apart; empty batches skipped.
 
     Each non-empty micro-batch is handed on as a table under its batch id.
     """
-    lines = read_topic(spark, source, streaming=True).where(F.col("value").isNotNull())
+    lines = read_topic(spark, source, streaming=True, **(limits or {})).where(F.col("value").isNotNull())
     fields = records.line_fields(lines, keep=TOPIC_KEEP)
     q = (
         fields.writeStream.option("checkpointLocation", f"{work}/checkpoint")

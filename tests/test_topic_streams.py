@@ -81,3 +81,17 @@ def test_console_sink_runs_to_completion(spark, work):
     archive = TopicArchive(f"{work}/topic")
     append_records(spark, archive.path, [("1", "1,A,B,3,Pilot", 0, 0)])
     start_once(console_sink(read_topic(spark, archive, streaming=True).select("offset"), rows=5, checkpoint=f"{work}/ck"))
+
+
+def test_limits_bound_each_micro_batch(spark, work):
+    from riverbed.plans.topic_jobs import topic_to_store
+
+    archive = TopicArchive(f"{work}/topic")
+    for o in range(3):
+        append_records(spark, archive.path, [(str(o), f"{o},A,B,3,Pilot", 0, o)])
+    store = StoreTable(table="t", path=f"{work}/table")
+    topic_to_store(
+        spark, archive, topic_jobs.decode_customers, store, f"{work}/ck", limits={"max_files_per_trigger": 1}
+    )
+    batches = sorted((r["custid"], r["batch"]) for r in read_recorded(spark, store.path).collect())
+    assert [b for _, b in batches] == [0, 1, 2] and [c for c, _ in batches] == [0, 1, 2]
