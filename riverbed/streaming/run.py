@@ -98,7 +98,11 @@ STATE_PARTITIONS = 4
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None = STATE_PARTITIONS):
-    """Start stateful queries inside this block to give them ``n`` state partitions."""
+    """Start stateful queries inside this block to give them ``n`` state partitions.
+
+    Spark reads the count from the session's shuffle setting when a query starts, so the
+    block sets it and restores it afterwards; start such queries from one thread at a time.
+    """
     if n is None:
         yield
         return
