@@ -329,3 +329,24 @@ def txn_refund_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     keyed = decoded.select("city", "state", utc_date(F.col("txndate")).alias("txn_day"), "amount")
     shares = aggregates.refund_share_by(keyed, ["city", "state", "txn_day"])
     return shares.where(F.col("txn_day").isNotNull())
+
+
+def txn_late_share_by_file(spark: SparkSession, tables_dir: str, files_per_batch: int = 2, delay_seconds: int = 600) -> DataFrame:
+    """Per landed transaction file: its timed rows, the rows a watermark drops, and their share.
+
+    Files stream ``files_per_batch`` per micro-batch behind a watermark of ``delay``; a high
+    share marks a delivery that arrived long after its transactions.
+    """
+    lines = read_table(spark, tables_dir, "txn_files")
+    timed = records.decode_csv(lines, TXN_FIELDS[:2], keep=("file_name", "file_time", "line_no"))
+    late = ordering.late_rows(timed, files_per_batch, "txndate", delay_seconds)
+    late_counts = late.groupBy("file_name").agg(F.count(F.lit(1)).alias("late_rows"))
+    per_file = timed.groupBy("file_name", "file_time").agg(F.count("txndate").alias("timed_rows"))
+    joined = per_file.join(late_counts, "file_name", "left")
+    return joined.select(
+        "file_name",
+        "file_time",
+        "timed_rows",
+        F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
+        (F.coalesce("late_rows", F.lit(0)) / F.col("timed_rows")).alias("late_share"),
+    )

@@ -126,3 +126,18 @@ def test_store_latest_by_customer(spark, tables_dir):
             best[r.custid] = (key, (*row, int(r.batch)))
     got = {r["custid"]: tuple(r)[1:] for r in store_jobs.store_latest_by_customer(spark, tables_dir).collect()}
     assert got == {int(c): v for c, (_, v) in best.items()}
+
+
+def test_txn_late_share_by_file(spark, tables_dir):
+    late = Counter(r["file_name"] for r in landing_jobs.late_txn_rows(spark, tables_dir).collect())
+    got = {r["file_name"]: (r["timed_rows"], r["late_rows"]) for r in landing_jobs.txn_late_share_by_file(spark, tables_dir).collect()}
+    table = pd.read_parquet(os.path.join(tables_dir, "txn_files.parquet"))
+    timed = Counter()
+    for name, value in zip(table.file_name, table.value):
+        f = next(csv.reader([value])) if value else []
+        t = f[1] if len(f) > 1 else ""
+        if re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d|\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", t):
+            timed[name] += 1
+        else:
+            timed[name] += 0
+    assert got == {n: (timed[n], late.get(n, 0)) for n in set(table.file_name)}
