@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riverbed.llm.links import may_match, placed, without
 from riverbed.session import ROCKSDB_STATE, new_work_dir
 
 
@@ -56,32 +57,6 @@ def remember_digests(fingerprints: DataFrame, checkpoint: str) -> DataFrame:
     return state.select("key.digest", F.col(f"value.{first}").alias("first"), F.col(f"value.{n}").alias("n"))
 
 
-def _with_place(docs: DataFrame, id_col: str, text_col: str, digest: Callable[[Column], Column]) -> DataFrame:
-    """Each row's digest and place, with its normalised text and the whole row beside them."""
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).cast("bigint").alias("id"),
-                     F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), normalised(F.col(text_col)).alias("text"), place.alias("row"))
-    return rows.withColumn("digest", digest(F.col("text")))
-
-
-def _may_be_hit(rows: DataFrame, repeated: DataFrame, bits: int) -> DataFrame:
-    """Rows whose digest may be among ``repeated``, found by a bitmap of ``bits`` hashed digests.
-
-    The bitmap has a fixed size, so it is safe to broadcast; a false hit only costs work.
-    """
-    def slot(digest: str) -> Column:
-        return F.pmod(F.xxhash64(digest), F.lit(bits)) + 1
-
-    bitmap = (repeated.select(slot("digest").alias("slot"))
-              .groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))
-    position = F.bitmap_bit_position(slot("digest"))
-    byte = F.conv(F.hex(F.expr("substring(bitmap, int(position div 8) + 1, 1)")), 16, 10).cast("int")
-    keyed = rows.withColumn("position", position).withColumn("bucket", F.bitmap_bucket_number(slot("digest")))
-    is_set = F.expr("getbit(byte, int(position % 8)) = 1")
-    return keyed.join(F.broadcast(bitmap), "bucket").withColumn("byte", byte).where(is_set)
-
-
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 digest: Callable[[Column], Column] = text_digest, filter_bits: int = 1 << 23) -> DataFrame:
     """Group the rows of a table read from files by equal normalised text.
@@ -95,14 +70,15 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "exact-copies")
-    rows = _with_place(docs, id_col, text_col, digest)
+    rows = placed(docs, id_col, text_col).withColumn("text", normalised(F.col("text")))
+    rows = rows.withColumn("digest", digest(F.col("text")))
     rows.select("digest", "row").write.parquet(f"{work}/fingerprints")
     prints = spark.read.parquet(f"{work}/fingerprints")
     stream = spark.readStream.schema(prints.schema).parquet(f"{work}/fingerprints")
     state = remember_digests(stream, f"{work}/state")
     by_digest = prints.join(state.withColumnRenamed("n", "group_size"), "digest")
 
-    hits = _may_be_hit(rows.select("digest", "text", "row"), state.where("n > 1"), filter_bits)
+    hits = may_match(rows.select("digest", "text", "row"), state.where("n > 1"), "digest", filter_bits)
     texts = hits.groupBy("digest", "text").agg(F.count(F.lit(1)).alias("n"))
     texts.groupBy("digest").count().where("count > 1").select("digest").write.parquet(f"{work}/differing")
     differing = spark.read.parquet(f"{work}/differing")
@@ -116,5 +92,4 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The table with one row of each group of equal texts, its columns as they were."""
-    copies = find_copies(docs, id_col, text_col).where("row != first").select("row")
-    return _with_place(docs, id_col, text_col, text_digest).join(copies, "row", "left_anti").select("doc.*")
+    return without(docs, id_col, text_col, find_copies(docs, id_col, text_col).where("row != first"))
