@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from riverbed.llm.links import may_match, placed, without
 from riverbed.session import ROCKSDB_STATE, new_work_dir
 
-
+# State is loaded only while a task works on it, so that a run's partitions, however many, do not all
+# keep files open on the executors.
 STATE_CONF = {
     **ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "300",
