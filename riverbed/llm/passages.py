@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbed.llm.batches import map_rows
+from riverbed.llm.links import may_match
 from riverbed.session import new_work_dir
 
 # A sentence ends at closing punctuation before white space, or at a line feed; the white space
@@ -72,7 +73,9 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     map_rows(narrow, run, f"id {kind}, text_hash bigint, start int, end int, run binary").write.parquet(f"{work}/runs")
     runs = spark.read.parquet(f"{work}/runs").withColumn("at", F.struct("id", "text_hash", "start"))
     first = runs.groupBy("run").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first != last")
-    later = runs.join(first.drop("last"), "run").where("at != first")
+    first.drop("last").write.parquet(f"{work}/repeated")
+    first = spark.read.parquet(f"{work}/repeated")
+    later = may_match(runs, first, "run", bits=1 << 26).join(first, "run").where("at != first")
     return later.groupBy("id", "text_hash").agg(
         F.collect_set(F.struct("start", "end")).alias("runs"), F.collect_set("first.id").alias("sources"))
 
