@@ -19,10 +19,10 @@ CSV_QUOTING = {"sep": ",", "quote": '"', "escape": '"'}
 # have exactly the declared number of fields.
 ARITY_MARK = "_arity_mismatch"
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-SPACE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+SPACE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ISO_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def as_text(col: Column | str) -> Column:
@@ -30,6 +30,17 @@ def as_text(col: Column | str) -> Column:
     return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
 
 
+# from_csv fails on records of more fields than this.
+MAX_FIELDS = 20_000
+
+
+def _without_surplus(value: Column, n: int) -> Column:
+    """A record of very many fields cut after the one past the n-th; others as they are."""
+    one_field = '(?:"[^"]*+"|[^",]++)*+'
+    commas = F.length(value) - F.length(F.replace(value, F.lit(",")))
+    return F.when(commas >= MAX_FIELDS, F.regexp_extract(value, f"^(?:{one_field},){{{n}}}{one_field}", 0)).otherwise(value)
+
+
 def csv_fields(value: Column | str, n: int, prefix: str = "f") -> Column:
     """Parse one CSV record into a struct of ``n`` string fields ``f1..fn``.
 
@@ -39,7 +50,8 @@ def csv_fields(value: Column | str, n: int, prefix: str = "f") -> Column:
     """
     ddl = ", ".join(f"{prefix}{i} STRING" for i in range(1, n + 1)) + f", {ARITY_MARK} STRING"
     options = dict(CSV_QUOTING, columnNameOfCorruptRecord=ARITY_MARK)
-    return F.from_csv(F.col(value) if isinstance(value, str) else value, ddl, options)
+    value = F.col(value) if isinstance(value, str) else value
+    return F.from_csv(_without_surplus(value, n), ddl, options)
 
 
 def split_fields(value: Column | str, drop_trailing_empty: bool = False) -> Column:

@@ -175,10 +175,7 @@ def repeated_files(lines: DataFrame) -> DataFrame:
         F.sum(F.xxhash64("line_no", "value").cast("decimal(38,0)")).alias("_fp"),
         F.sum(F.hash("line_no", "value").cast("bigint")).alias("_fp2"),
     )
-    group = Window.partitionBy("lines", "_fp", "_fp2").orderBy("file_time", "file_name")
-    ranked = per_file.select(
-        "file_name", "file_time", "lines",
-        F.first("file_name").over(group).alias("copy_of"),
-        F.row_number().over(group).alias("_n"),
-    )
-    return ranked.where(F.col("_n") > 1).select("file_name", "file_time", "lines", "copy_of")
+    content = ["lines", "_fp", "_fp2"]
+    first = per_file.groupBy(*content).agg(F.min(F.struct("file_time", "file_name")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    copies = per_file.join(first.where("_n > 1"), content).where(F.struct("file_time", "file_name") != F.col("_first"))
+    return copies.select("file_name", "file_time", "lines", F.col("_first.file_name").alias("copy_of"))

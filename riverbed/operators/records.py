@@ -114,16 +114,24 @@ def decode_json(
     fields: Sequence[tuple[str, str]] = BOOK_FIELDS,
     value: str = "value",
     keep: Sequence[str] = (),
+    fence: bool = False,
+    objects_only: bool = False,
 ) -> DataFrame:
     """Decode one JSON object per row, binding fields by name; no row is dropped.
 
     Key order, white space and unknown keys do not matter.  A missing key, a JSON null or
     a value of the wrong JSON kind gives NULL for that field only (a quoted year is not a
     number; an integer price is a double).  Text that is not one JSON object gives all
-    fields NULL.
+    fields NULL; with ``objects_only`` its row is left out.
+
+    With ``fence`` a later filter runs on the parsed object, as in :func:`decode_csv`.
     """
     obj = "_obj"
     parsed = df.select(*keep, json_object(_text(df, value)).alias(obj))
+    if fence or objects_only:
+        parsed = df.select(*keep, F.explode(F.array(json_object(_text(df, value)))).alias(obj))
+    if objects_only:
+        parsed = parsed.where(F.col(obj).isNotNull())
     return parsed.select(
         *keep, *(json_field(F.col(obj), n, t).alias(n) for n, t in fields)
     )

@@ -44,7 +44,7 @@ def nonempty(lines: DataFrame) -> DataFrame:
 def _to_parquet(spark: SparkSession, stream: DataFrame, work: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Run a stream once into a checkpointed Parquet folder and read the folder back."""
     start_once(file_sink(stream, f"{work}/out", f"{work}/checkpoint", partition_by=partition_by))
-    return spark.read.parquet(f"{work}/out")
+    return spark.read.schema(stream.schema).parquet(f"{work}/out")
 
 
 def fields_of(schema: StructType) -> list[tuple[str, str]]:
@@ -125,7 +125,7 @@ def book_json_dir_after_1900_job(
     1900 itself and unknown years are excluded.
     """
     lines = landing.lines(spark, max_files_per_trigger=files_per_batch)
-    decoded = records.decode_json(lines, fields_of(schema), keep=LINE_KEEP)
+    decoded = records.decode_json(lines, fields_of(schema), keep=LINE_KEEP, fence=True)
     decoded.createOrReplaceTempView("books")
     return _to_parquet(spark, spark.sql(sql), work)
 
@@ -250,9 +250,9 @@ def validated_lines_job(
     Writes both tables as one batch (id 0) and returns them read back together.
     """
     validated = records.validate_csv(nonempty(lines), fields, required, keep=LINE_KEEP)
-    quarantine_writer(f"{work}/clean", f"{work}/quarantine", LINE_KEEP)(validated, 0)
+    quarantine_writer(f"{work}/validated")(validated, 0)
     names = list(returned) if returned is not None else [n for n, _ in fields]
-    both = read_quarantined(spark, f"{work}/clean", f"{work}/quarantine", [n for n, _ in fields], LINE_KEEP)
+    both = read_quarantined(spark, f"{work}/validated", validated, [n for n, _ in fields], LINE_KEEP)
     return both.select(*LINE_KEEP, "status", "raw", *names)
 
 
@@ -325,7 +325,7 @@ def txn_refund_share_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Lines without a transaction time are left out.
     """
-    decoded = decoded_txns(read_table(spark, tables_dir, "txn_files"))
+    decoded = decoded_txns(read_table(spark, tables_dir, "txn_files"), fence=True)
     keyed = decoded.select("city", "state", utc_date(F.col("txndate")).alias("txn_day"), "amount")
     shares = aggregates.refund_share_by(keyed, ["city", "state", "txn_day"])
     return shares.where(F.col("txn_day").isNotNull())
@@ -348,5 +348,5 @@ def txn_late_share_by_file(spark: SparkSession, tables_dir: str, files_per_batch
         "file_time",
         "timed_rows",
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
-        (F.coalesce("late_rows", F.lit(0)) / F.col("timed_rows")).alias("late_share"),
+        F.try_divide(F.coalesce("late_rows", F.lit(0)), F.col("timed_rows")).alias("late_share"),
     )

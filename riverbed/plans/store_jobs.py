@@ -39,7 +39,8 @@ def number_shift_odd(spark: SparkSession, tables_dir: str, column: str = "age")
 def store_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """First n rows of the customer table in a stated order; the schema goes to the log."""
     p = ordering.preview(read_store(spark, customer_store(tables_dir)), STORE_ORDER, n)
-    log.info("customer table schema: %s", p.schema.simpleString())
+    fields = (f"{f.name} {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}" for f in p.schema)
+    log.warning("customer table schema: %s", ", ".join(fields))
     return p.rows.select(*STORE_COLUMNS)
 
 

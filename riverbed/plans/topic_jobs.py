@@ -27,6 +27,7 @@ from riverbed.streaming.run import await_all, run_until_caught_up, start_once, s
 from riverbed.streaming.sinks import (
     batch_recorder,
     file_sink,
+    path_exists,
     final_complete_output,
     latest_emitted,
     preview_recorder,
@@ -161,8 +162,8 @@ def customer_latest_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     return compaction.latest_by_key(read_topic(spark, customer_topic(tables_dir)))
 
 
-def customer_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customer table after upserting each customer's latest topic record, keyed by id."""
+def upserted_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the customer table once each customer's latest topic record has replaced theirs."""
     feed = records.decode_csv(
         read_topic(spark, customer_topic(tables_dir)), CUSTOMER_FIELDS, keep=("timestamp", "partition", "offset")
     )
@@ -170,6 +171,31 @@ def customer_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compaction.upsert_latest(feed, store)
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows``, so that a replay leaves the same table."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def customer_store_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Upsert each customer's latest topic record and write the table, one row per customer."""
+    return _written(upserted_customers(spark, tables_dir), out or f"{new_work_dir(spark, 'customer_store_upsert')}/table")
+
+
+def book_store_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Upsert the latest record per book code from both book topics and write the book table.
+
+    Records without a key, or whose value is not one complete JSON object, are skipped.
+    """
+    feed = read_table(spark, tables_dir, "book_feed").unionByName(read_table(spark, tables_dir, "book_updates"))
+    feed = feed.where(F.col("key").isNotNull()).withColumn("code", F.col("key").cast("string"))
+    order = ("timestamp", "topic", "partition", "offset")
+    books = records.decode_json(feed, BOOK_FIELDS, keep=("code", *order), objects_only=True)
+    rows = compaction.upsert_latest(
+        books, read_table(spark, tables_dir, "book_store"), "code", [n for n, _ in BOOK_FIELDS], order)
+    return _written(rows, out or f"{new_work_dir(spark, 'book_store_upsert')}/table")
+
+
 def number_head(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The first n customer messages in topic order with their decoded age."""
     decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir)), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
@@ -189,7 +215,7 @@ def customer_topic_decode_job(
     """Stream a topic from its earliest offsets, decode customers, append to Parquet."""
     decoded = records.decode_csv(read_topic(spark, source, streaming=True, **(limits or {})), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
     q = with_trigger(file_sink(decoded, f"{work}/rows", f"{work}/checkpoint"), trigger).start()
-    run_until_caught_up(q)
+    run_until_caught_up(q, rate_limited=bool(limits))
     return spark.read.parquet(f"{work}/rows")
 
 
@@ -264,12 +290,12 @@ def validated_topic_job(
     stream = validate(read_topic(spark, source, streaming=True, **(limits or {})))
     q = (
         stream.writeStream.option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(quarantine_writer(f"{work}/clean", f"{work}/quarantine", TOPIC_KEEP))
+        .foreachBatch(quarantine_writer(f"{work}/validated"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return read_quarantined(spark, f"{work}/clean", f"{work}/quarantine", fields, TOPIC_KEEP)
+    return read_quarantined(spark, f"{work}/validated", stream, fields, TOPIC_KEEP)
 
 
 def customer_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,11 +420,13 @@ def topic_to_store(
     """Append each micro-batch of a transformed topic to a table, tagged with its batch id.
 
     The checkpoint is required: batch ids then continue across restarts and a replayed
-    batch replaces its own rows instead of doubling them.
+    batch replaces its own rows instead of doubling them.  It also names the job in a database
+    table that several jobs write.
     """
     stream = transform(read_topic(spark, source, streaming=True, starting_offsets=starting_offsets, **(limits or {})))
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(table_batch_writer(store))
-    run_until_caught_up(with_trigger(writer, trigger).start())
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        table_batch_writer(store, job_id=checkpoint))
+    run_until_caught_up(with_trigger(writer, trigger).start(), rate_limited=bool(limits))
 
 
 def positional_customer_fields(df: DataFrame) -> DataFrame:
@@ -479,6 +507,8 @@ def nonempty_line_fields_job(spark: SparkSession, source: TopicSource, work: str
     )
     q.awaitTermination()
     ddl = "partition INT, offset BIGINT, custid STRING, age STRING, profession STRING, batch INT"
+    if not path_exists(spark, f"{work}/batches"):  # every batch was empty
+        return spark.createDataFrame([], ddl).drop("batch")
     return spark.read.schema(ddl).parquet(f"{work}/batches").drop("batch")
 
 

@@ -88,18 +88,14 @@ def await_all(queries: Sequence[StreamingQuery], poll_s: float = 0.1) -> None:
                 q.stop()
 
 
-# Stateful streaming aggregates keep one state store per shuffle partition and touch
-# every store in every micro-batch.  Their key sets here (professions, city and state,
-# open windows) stay small at any input size, so a few partitions hold the state; the
-# input side still runs one task per file split with a partial aggregate before the
-# shuffle.  The count is fixed by the checkpoint at the first start.
-STATE_PARTITIONS = 4
-
-
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = STATE_PARTITIONS):
+def state_partitions(spark: SparkSession, n: int | None = None):
     """Start stateful queries inside this block to give them ``n`` state partitions.
 
+    Every micro-batch touches every state partition, and the checkpoint fixes their number at the
+    first start: a few suit small key sets, such as professions; keys that grow with the input
+    need as many as a batch shuffle of them would.  Without ``n`` the session's setting holds.
+
     Spark reads the count from the session's shuffle setting when a query starts, so the
     block sets it and restores it afterwards; start such queries from one thread at a time.
     """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +30,12 @@ CSV_EXACT = {
 }
 
 
+# What an empty string is read as, before it becomes one again: Spark reads it as NULL otherwise.
+EMPTY_MARK = "\u0001empty\u0001"
+# A file whose rows may hold line breaks is read by one task, so files are kept small.
+CSV_FILE_ROWS = "500000"
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,7 +70,7 @@ def file_sink(
 ) -> DataStreamWriter:
     """Append-only file folder (parquet, csv, json, orc) paired with its own checkpoint."""
     check_pairing(df.sparkSession, path, checkpoint)
-    opts = dict(CSV_EXACT) if file_format == "csv" else {}
+    opts = dict(CSV_EXACT, maxRecordsPerFile=CSV_FILE_ROWS) if file_format == "csv" else {}
     opts.update(options or {})
     w = (
         df.writeStream.format(file_format)
@@ -78,8 +85,14 @@ def file_sink(
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV folder written by :func:`file_sink` back with its schema."""
-    return spark.read.schema(schema).options(**CSV_EXACT).csv(path)
+    """Read a CSV folder written by :func:`file_sink` back with its schema.
+
+    Strings come back exactly: line breaks inside quotes do not end a row, and a quoted empty
+    field is an empty string, an unquoted one NULL.
+    """
+    rows = spark.read.schema(schema).options(**CSV_EXACT, multiLine="true", emptyValue=EMPTY_MARK).csv(path)
+    return rows.select(*(F.when(F.col(n) == EMPTY_MARK, "").otherwise(F.col(n)).alias(n) if t == "string" else n
+                         for n, t in rows.dtypes))
 
 
 def topic_sink(df: DataFrame, target: KafkaTopic | TopicArchive, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
@@ -109,20 +122,40 @@ def write_batch_to_path(df: DataFrame, batch_id: int, path: str, batch_column: s
     df.write.mode("overwrite").parquet(f"{path}/{batch_column}={int(batch_id)}")
 
 
+def delete_batch_sql(spark: SparkSession, store: StoreTable, batch_column: str, job_column: str) -> str:
+    """The statement that deletes one batch of one job, names quoted as the database does."""
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(store.url)
+    batch, job = (dialect.quoteIdentifier(c) for c in (batch_column, job_column))
+    return f"DELETE FROM {store.table} WHERE {batch} = ? AND {job} = ?"
+
+
+def _table_exists(spark: SparkSession, conn, store: StoreTable) -> bool:
+    """Whether the table can be queried, under whatever schema its name gives."""
+    dialect = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(store.url)
+    stmt = conn.createStatement()
+    try:
+        stmt.executeQuery(dialect.getTableExistsQuery(store.table))
+        return True
+    except Py4JJavaError:
+        return False
+    finally:
+        stmt.close()
+
+
 def write_batch_to_jdbc(
     df: DataFrame,
     batch_id: int,
     store: StoreTable,
     batch_column: str = "batch",
-    job_id: str | None = None,
+    *,
+    job_id: str,
     job_column: str = "job",
 ) -> None:
     """Replace the rows of batch ``batch_id`` in a database table, then append the batch.
 
     The delete makes a replayed batch replace its own rows.  Batch ids restart at 0 under
-    a new checkpoint, so give a ``job_id`` that lives as long as the checkpoint when
-    several checkpoints write one table: rows are tagged with it and the delete is
-    scoped to it.
+    a new checkpoint, so ``job_id`` must live as long as the checkpoint: rows are tagged with
+    it and the delete is scoped to it.
     """
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -131,32 +164,29 @@ def write_batch_to_jdbc(
         props.setProperty(k, str(v))
     conn = jvm.java.sql.DriverManager.getConnection(store.url, props)
     try:
-        tables = conn.getMetaData().getTables(None, None, store.table, None)
-        if tables.next():
-            where = f'"{batch_column}" = ?' + (f' AND "{job_column}" = ?' if job_id is not None else "")
-            stmt = conn.prepareStatement(f"DELETE FROM {store.table} WHERE {where}")
+        if _table_exists(spark, conn, store):
+            stmt = conn.prepareStatement(delete_batch_sql(spark, store, batch_column, job_column))
             stmt.setLong(1, batch_id)
-            if job_id is not None:
-                stmt.setString(2, job_id)
+            stmt.setString(2, job_id)
             stmt.executeUpdate()
             stmt.close()
     finally:
         conn.close()
-    out = tag_batch(df, batch_id, batch_column)
-    if job_id is not None:
-        out = out.withColumn(job_column, F.lit(job_id))
+    out = tag_batch(df, batch_id, batch_column).withColumn(job_column, F.lit(job_id))
     out.write.jdbc(store.url, store.table, mode="append", properties=dict(store.properties))
 
 
 def table_batch_writer(store: StoreTable, batch_column: str = "batch", job_id: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each micro-batch to a table, tagged by id.
 
-    ``job_id`` scopes the rows of one checkpoint in a database table written by several.
+    A database table needs a ``job_id``, which scopes the rows of one checkpoint in it.
     """
+    if store.url and job_id is None:
+        raise ValueError("a database table needs a job_id that lives as long as the checkpoint")
 
     def write(df: DataFrame, batch_id: int) -> None:
         if store.url:
-            write_batch_to_jdbc(df, batch_id, store, batch_column, job_id)
+            write_batch_to_jdbc(df, batch_id, store, batch_column, job_id=job_id)
         else:
             write_batch_to_path(df, batch_id, store.path, batch_column)
 
@@ -243,27 +273,24 @@ def final_complete_output(spark: SparkSession, out: str) -> DataFrame:
     return rec.join(last, "batch").drop("batch")
 
 
-def quarantine_writer(clean: str, quarantine: str, keep: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function sending valid rows to one table, malformed to another.
+def quarantine_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function sending valid rows to one folder and malformed ones to another.
 
-    The quarantine keeps ``keep`` and the raw text.  Each output replaces its own rows
-    for a replayed batch id.  The batch is cached so that it is decoded once for both.
+    The rows' ``status`` names the folder below the batch's own, which a replayed batch
+    replaces.  Each row is decoded and written once.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        try:
-            write_batch_to_path(df.where(F.col("status") == "valid").drop("status"), batch_id, clean)
-            malformed = df.where(F.col("status") == "malformed").select(*keep, "raw")
-            write_batch_to_path(malformed, batch_id, quarantine)
-        finally:
-            df.unpersist()
+        df.write.mode("overwrite").partitionBy("status").parquet(f"{path}/batch={int(batch_id)}")
 
     return write
 
 
-def read_quarantined(spark: SparkSession, clean: str, quarantine: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Clean and quarantined rows read back together with a status column."""
-    ok = spark.read.parquet(clean).select(*keep, F.lit("valid").alias("status"), "raw", *fields)
-    bad = spark.read.parquet(quarantine).select(*keep, F.lit("malformed").alias("status"), "raw", *(F.lit(None).cast(dict(ok.dtypes)[f]).alias(f) for f in fields))
-    return ok.unionByName(bad)
+def read_quarantined(spark: SparkSession, path: str, validated: DataFrame, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Clean and quarantined rows of a ``validated`` frame read back, each with its status.
+
+    Quarantined rows have their raw text and no decoded fields.
+    """
+    rows = spark.read.schema(validated.schema).parquet(path)
+    valid = F.col("status") == "valid"
+    return rows.select(*keep, "status", "raw", *(F.when(valid, F.col(f)).alias(f) for f in fields))

@@ -44,7 +44,7 @@ def book_object(value: str | None):
     if value is None:
         return None
     try:
-        obj, end = json.JSONDecoder().raw_decode(value.strip())
+        obj = json.loads(value)
     except ValueError:
         return None
     return obj if isinstance(obj, dict) else None

@@ -32,7 +32,7 @@ def book_outcome(v):
     if text == "":
         return "empty_value"
     try:
-        obj, end = json.JSONDecoder().raw_decode(text.strip())
+        obj = json.loads(text)
     except ValueError:
         return "not_json_object"
     if not isinstance(obj, dict):

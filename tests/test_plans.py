@@ -16,7 +16,7 @@ def plan_text(df) -> str:
 def test_no_python_in_table_jobs(spark, tables_dir):
     jobs = [
         topic_jobs.customer_age_stats_by_profession, topic_jobs.customer_latest_from_feed,
-        topic_jobs.customer_store_upsert, topic_jobs.book_topic_decode, topic_jobs.customer_feed_validation_summary,
+        topic_jobs.upserted_customers, topic_jobs.book_topic_decode, topic_jobs.customer_feed_validation_summary,
         landing_jobs.windowed_city_state_totals, landing_jobs.late_txn_rows, landing_jobs.landed_file_copies,
         store_jobs.store_batch_audit,
     ]
@@ -41,7 +41,7 @@ def test_filters_and_columns_reach_the_scan(spark, tables_dir):
 
 
 def test_each_row_is_parsed_once(spark, tables_dir):
-    for job in (topic_jobs.customer_store_upsert, landing_jobs.windowed_city_state_totals, topic_jobs.customer_age_stats_by_profession):
+    for job in (topic_jobs.upserted_customers, landing_jobs.windowed_city_state_totals, topic_jobs.customer_age_stats_by_profession):
         final = plan_text(job(spark, tables_dir))
         assert final.count("from_csv(") == 1, job.__name__
 
