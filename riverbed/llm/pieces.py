@@ -25,7 +25,7 @@ BETWEEN_WORDS = re.compile("(?<=[^ ]) ")
 class WordTable:
     """Ids and decoded text of each distinct marked word met so far."""
 
-    def __init__(self, model: bytes, max_chars: int = 8_000_000):
+    def __init__(self, model: bytes, max_chars: int = 4_000_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = (self.model.id_to_piece(i) for i in range(self.model.get_piece_size()))
         if any(re.search(f"[^{MARK}]{MARK}", p) for p in pieces):
