@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 from collections.abc import Callable
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Per application, the folder that workers fetch the package from; it goes when the process ends.
+_shipped: dict[str, tempfile.TemporaryDirectory] = {}
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, once, as they may not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package, folder = Path(__file__).resolve().parents[1], tempfile.TemporaryDirectory()
+        context.addPyFile(shutil.make_archive(f"{folder.name}/{package.name}", "zip", package.parent, package.name))
+        _shipped[context.applicationId] = folder
 
 
 def map_rows(df: DataFrame, func: Callable, schema: str, rows: int = 512) -> DataFrame:
@@ -15,6 +29,7 @@ def map_rows(df: DataFrame, func: Callable, schema: str, rows: int = 512) -> Dat
     The batch size is a session setting that Spark reads when the plan runs, so it is
     lowered for the session and stays low.
     """
+    ship_package(df.sparkSession)
     conf = df.sparkSession.conf
     if not 0 < int(conf.get(BATCH_ROWS)) <= rows:
         conf.set(BATCH_ROWS, str(rows))
