@@ -155,15 +155,18 @@ def txn_files_to_parquet_by_day_job(
     return _to_parquet(spark, with_day, work, partition_by=("txn_day",))
 
 
-def city_state_txn_totals_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2) -> DataFrame:
+def city_state_txn_totals_job(
+    spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2, partitions: int | None = None
+) -> DataFrame:
     """Running transaction count and amount per (city, state) over landed files.
 
     Totals live in the checkpointed state, so they continue across batches and restarts;
-    each batch emits the groups it changed.  Returns the latest total per group.
+    each batch emits the groups it changed.  Returns the latest total per group.  State
+    has ``partitions`` partitions, by default as many as the session's shuffles.
     """
     decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
     totals = aggregates.totals_by(decoded, ["city", "state"])
-    with state_partitions(spark):
+    with state_partitions(spark, partitions):
         q = (
             totals.writeStream.outputMode("update")
             .option("checkpointLocation", f"{work}/checkpoint")
