@@ -157,8 +157,9 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     texts = samples.where("words is not null").groupBy("words").agg(F.min(F.struct("row", "bands")).alias("one"))
     banded = texts.select("words", "one.row", F.explode("one.bands").alias("band"))
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    banded.join(shared, "band").write.parquet(f"{work}/candidates")
+    # What is counted by group is written before it is joined, so that Spark can split large groups.
+    banded.groupBy("band").count().where("count > 1").select("band").write.parquet(f"{work}/shared")
+    banded.join(spark.read.parquet(f"{work}/shared"), "band").write.parquet(f"{work}/candidates")
     candidates = spark.read.parquet(f"{work}/candidates")
     whole = may_match(rows.select("row", "text"), candidates, "row").join(candidates, "row")
     links = _verify(whole.select("band", "words", "text"), idf, how)
@@ -167,7 +168,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     grouped = samples.select("row", "words").join(group, "words", "left").select(
         "row", F.coalesce("component", "words", F.to_binary(F.sha2(F.to_json("row"), 256), F.lit("hex"))).alias("group"))
     firsts = grouped.groupBy("group").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("group_size"))
-    return grouped.join(firsts, "group").select("row", "first", "group_size")
+    firsts.write.parquet(f"{work}/groups")
+    return grouped.join(spark.read.parquet(f"{work}/groups"), "group").select("row", "first", "group_size")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
