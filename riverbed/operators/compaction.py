@@ -82,3 +82,27 @@ def current_rows(
     return best.where(F.col(key).isNotNull()).select(
         key, *(F.col(f"c.{f}").alias(f) for f in fields), (-F.col("c._v")).alias(version)
     )
+
+
+def disagreements(
+    updates: DataFrame,
+    current: DataFrame,
+    key: str = "custid",
+    fields: Sequence[str] = ("firstname", "lastname", "age", "profession"),
+    update_order: Sequence[str] = ("timestamp", "partition", "offset"),
+    current_version: str = "batch",
+) -> DataFrame:
+    """Keys whose latest update and current table row disagree; keys that agree give no row.
+
+    ``status`` is ``not_in_store``, ``not_in_topic`` or ``differs``; ``fields`` names the fields that
+    differ, NULLs being equal to each other.  Updates without a key are left out.
+    """
+    newest = updates.groupBy(key).agg(F.max(F.struct(*update_order, *fields)).alias("u"))
+    kept = current_rows(current, key, fields, current_version).select(key, F.struct(*fields).alias("c"))
+    joined = newest.join(kept, key, "full_outer").where(F.col(key).isNotNull())
+    differing = F.array_compact(F.array(*(
+        F.when(~F.col(f"u.{f}").eqNullSafe(F.col(f"c.{f}")), f) for f in fields)))
+    status = F.when(F.col("c").isNull(), "not_in_store").when(F.col("u").isNull(), "not_in_topic").otherwise("differs")
+    found = joined.select(key, status.alias("status"), differing.alias("fields"))
+    named = F.when(F.col("status") == "differs", F.col("fields")).otherwise(F.array().cast("array<string>"))
+    return found.where((F.col("status") != "differs") | (F.size("fields") > 0)).withColumn("fields", named)

@@ -24,7 +24,14 @@ from riverbed.sources.landing import LandingDir, read_parquet_dir
 from riverbed.sources.samples import csv_sample_types, json_sample_types
 from riverbed.sources.tables import read_table
 from riverbed.streaming.run import start_once, state_partitions
-from riverbed.streaming.sinks import batch_recorder, file_sink, latest_emitted, quarantine_writer, read_quarantined
+from riverbed.streaming.sinks import (
+    batch_recorder,
+    file_sink,
+    latest_emitted,
+    path_exists,
+    quarantine_writer,
+    read_quarantined,
+)
 
 LINE_KEEP = ("file_name", "line_no")
 DECLARED_CUSTOMER = (
@@ -353,3 +360,40 @@ def txn_late_share_by_file(spark: SparkSession, tables_dir: str, files_per_batch
         F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows"),
         F.try_divide(F.coalesce("late_rows", F.lit(0)), F.col("timed_rows")).alias("late_share"),
     )
+
+
+def load_txns_once(spark: SparkSession, lines: DataFrame, table: str, work: str, load: int = 0) -> DataFrame:
+    """Add the transactions of landed lines to a table that holds each ``txnid`` once.
+
+    Of valid lines with one ``txnid``, the first by (file time, file name, line number) is loaded, unless
+    an earlier load (a smaller ``load``) has it.  A load writes its own folder of the table, so
+    one that is repeated after a failure replaces its rows.  Returns per file how many lines were
+    ``loaded``, ``repeated`` and ``rejected``, and ``amount_loaded``.
+    """
+    place = ("file_time", "file_name", "line_no")
+    fields = [(n, "decimal(22,2)" if n == "amount" else t) for n, t in TXN_FIELDS]
+    checked = records.validate_csv(lines, fields, required=("txnid", "txndate", "amount"), keep=place)
+    status = F.when(F.col("raw") == "", "empty").otherwise(F.col("status"))
+    checked.withColumn("status", status).drop("raw").write.parquet(f"{work}/checked")
+    checked = spark.read.parquet(f"{work}/checked")
+
+    others = [n for n, _ in fields if n != "txnid"]
+    first = checked.where("status = 'valid'").groupBy("txnid").agg(F.min(F.struct(*place, *others)).alias("row"))
+    if path_exists(spark, table):
+        loaded = spark.read.parquet(table).where(F.col("load") < load).select("txnid")
+        first = first.join(loaded, "txnid", "left_anti")
+    first.select("txnid", "row.*").write.mode("overwrite").parquet(f"{table}/load={int(load)}")
+
+    new = spark.read.parquet(f"{table}/load={int(load)}").groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("loaded"), F.sum("amount").cast("decimal(22,2)").alias("amount_loaded"))
+    files = checked.groupBy("file_name").agg(
+        F.count_if(F.col("status") == "valid").alias("valid"), F.count_if(F.col("status") == "malformed").alias("rejected"))
+    loaded = F.coalesce("loaded", F.lit(0))
+    return files.join(new, "file_name", "left").select(
+        "file_name", loaded.alias("loaded"), (F.col("valid") - loaded).alias("repeated"), "rejected", "amount_loaded")
+
+
+def txn_files_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed transaction into one table once; report per file what became of its lines."""
+    work = new_work_dir(spark, "txn_files_load_once")
+    return load_txns_once(spark, read_table(spark, tables_dir, "txn_files"), f"{work}/table", work)

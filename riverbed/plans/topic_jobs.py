@@ -17,7 +17,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.operators import aggregates, compaction, ordering, records
+from riverbed.functions.json import json_field_types
+from riverbed.operators import aggregates, compaction, history, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
 from riverbed.session import new_work_dir
 from riverbed.sources.store import StoreTable
@@ -196,6 +197,19 @@ def book_store_upsert(spark: SparkSession, tables_dir: str, out: str | None = No
     return _written(rows, out or f"{new_work_dir(spark, 'book_store_upsert')}/table")
 
 
+def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's versions in the topic, with the time span each held."""
+    feed = read_topic(spark, customer_topic(tables_dir))
+    return history.versions(records.decode_csv(feed, CUSTOMER_FIELDS, keep=("timestamp", *TOPIC_KEEP), fence=True))
+
+
+def customer_store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that the topic and the customer table disagree on, to check a load."""
+    feed = read_topic(spark, customer_topic(tables_dir))
+    decoded = records.decode_csv(feed, CUSTOMER_FIELDS, keep=("timestamp", *TOPIC_KEEP), fence=True)
+    return compaction.disagreements(decoded, read_table(spark, tables_dir, "customer_store"))
+
+
 def number_head(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
     """The first n customer messages in topic order with their decoded age."""
     decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir)), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
@@ -407,6 +421,29 @@ def customer_json_object_topic(spark: SparkSession, tables_dir: str) -> DataFram
     return read_published(spark, target)
 
 
+def route_customers(df: DataFrame) -> DataFrame:
+    """Customer messages, each addressed to the topic for valid or for rejected records.
+
+    Key, value and partition stay as they are; headers name the topic, partition and offset of origin.
+    """
+    checked = records.validate_csv(
+        df, CUSTOMER_FIELDS, required=("custid",), keep=("key", "value", "topic", *TOPIC_KEEP), raw=None)
+    origin = [F.struct(F.lit(f"source_{c}").alias("key"), F.col(c).cast("string").cast("binary").alias("value"))
+              for c in ("topic", *TOPIC_KEEP)]
+    target = F.when(F.col("status") == "valid", "customers-valid").otherwise("customers-rejected")
+    return checked.select("key", "value", "partition", F.array(*origin).alias("headers"), target.alias("topic"))
+
+
+def customer_topic_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer messages republished by validity, read back with keys, values and headers as text."""
+    work = new_work_dir(spark, "customer_topic_route")
+    routed = route_customers(read_topic(spark, customer_topic(tables_dir), streaming=True))
+    start_once(topic_sink(routed, TopicArchive(f"{work}/topics"), f"{work}/checkpoint"))
+    return spark.read.parquet(f"{work}/topics").select(
+        "topic", "partition", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+        F.col("headers").cast("array<struct<key:string,value:string>>").alias("headers"))
+
+
 def topic_to_store(
     spark: SparkSession,
     source: TopicSource,
@@ -580,3 +617,33 @@ def book_feed_validation_summary(spark: SparkSession, tables_dir: str) -> DataFr
     """Book messages per validation outcome, to watch the share of malformed records."""
     outcomes = records.book_outcome(read_topic(spark, book_topic(tables_dir)))
     return aggregates.count_by(outcomes, "outcome", name="rows")
+
+
+def schema_drift(messages: DataFrame, sample: DataFrame) -> DataFrame:
+    """Count messages per ``topic``, top-level ``field`` and ``json_type``, and say which are ``expected``.
+
+    ``messages`` has ``topic`` and ``value``; values that are not one complete JSON object are left out.
+    A field of the ``sample`` (JSON lines in ``value``) that a message lacks has the type ``missing``.
+    Expected are the types the sample has for a field, null, missing, and integers for decimals.
+    """
+    # One row per field and type of the sample: bounded by the width of its records.
+    seen = sample.select(F.inline(json_field_types(F.col("value")))).distinct().collect()
+    allowed = {r["field"]: {"null", "missing"} for r in seen}
+    for r in seen:
+        allowed[r["field"]] |= {r["json_type"]} | ({"integer"} if r["json_type"] == "decimal" else set())
+    names = F.array(*map(F.lit, sorted(allowed))).cast("array<string>")
+    typed = messages.select("topic", json_field_types(F.col("value").cast("string")).alias("has"))
+    missing = F.transform(F.array_except(names, F.col("has.field")),
+                          lambda name: F.struct(name.alias("field"), F.lit("missing").alias("json_type")))
+    fields = typed.select("topic", F.explode(F.concat("has", missing)).alias("f")).select("topic", "f.*")
+    expected = F.lit(False)
+    for name, types in sorted(allowed.items()):
+        expected = expected | ((F.col("field") == name) & F.col("json_type").isin(*sorted(types)))
+    return aggregates.count_by(fields, "topic", "field", "json_type", name="messages").withColumn("expected", expected)
+
+
+def book_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where messages of both book topics depart from the schema of the book sample."""
+    messages = read_table(spark, tables_dir, "book_feed").unionByName(read_table(spark, tables_dir, "book_updates"))
+    sample = read_table(spark, tables_dir, "sample_files").where(F.col("name") == "book_sample.json")
+    return schema_drift(messages, sample)

@@ -96,20 +96,23 @@ def read_csv_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def topic_sink(df: DataFrame, target: KafkaTopic | TopicArchive, checkpoint: str, topic: str | None = None) -> DataStreamWriter:
-    """Publish ``key`` and ``value`` to a Kafka topic, or append them to a topic archive."""
+    """Publish records to a Kafka topic, or append them to a topic archive.
+
+    Records have ``key`` and ``value`` and may set their own ``partition``, ``headers`` (pairs of a
+    text ``key`` and a binary ``value``) and, where no ``topic`` is given for all, ``topic``.
+    """
+    own = [c for c in ("partition", "headers", *([] if topic else ["topic"])) if c in df.columns]
+    records = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"), *own)
     if isinstance(target, KafkaTopic):
-        return (
-            df.select("key", "value").writeStream.format("kafka")
+        writer = (
+            records.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", target.bootstrap_servers)
-            .option("topic", target.topic)
             .option("checkpointLocation", checkpoint)
             .options(**dict(target.options))
         )
-    records = df.select(
-        F.col("key").cast("binary").alias("key"),
-        F.col("value").cast("binary").alias("value"),
-        F.lit(topic).cast("string").alias("topic"),
-    )
+        return writer if "topic" in own else writer.option("topic", topic or target.topic)
+    if "topic" not in own:
+        records = records.withColumn("topic", F.lit(topic).cast("string"))
     return file_sink(records, target.path, checkpoint)
 
 
