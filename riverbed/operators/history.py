@@ -44,6 +44,9 @@ def versions(
     slices = slices.withColumn("begins", begins).select(
         key, "slice", "goes_on", F.coalesce(F.sum(F.col("n") - F.col("goes_on")).over(earlier), F.lit(0)).alias("earlier"),
         F.first("begins", ignorenulls=True).over(later).alias("then"))
-    return opening.join(slices, [key, "slice"]).where("nth > goes_on").select(
+    # Null-safe on the slice, so that both sides keep the same plan and share one decode and shuffle.
+    slices = slices.withColumnsRenamed({key: "_key", "slice": "_slice"})
+    same = (F.col(key) == F.col("_key")) & F.col("slice").eqNullSafe(F.col("_slice"))
+    return opening.join(slices, same).where("nth > goes_on").select(
         key, (F.col("earlier") + F.col("nth") - F.col("goes_on")).alias("version"), *(f"state.{f}" for f in fields),
         F.col(f"at.{order[0]}").alias("valid_from"), F.coalesce("next", "then").alias("valid_to"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -235,9 +236,11 @@ def windowed_city_state_totals(spark: SparkSession, tables_dir: str, window: str
     return aggregates.windowed_totals(decoded, "txndate", window, ("city", "state"))
 
 
-def file_batch_plan(spark: SparkSession, tables_dir: str, files_per_batch: int = 2, table: str = "customer_files") -> DataFrame:
-    """Which micro-batch reads each landed customer file at n files per batch."""
-    return ordering.file_batch_plan(read_table(spark, tables_dir, table), files_per_batch)
+def file_batch_plan(spark: SparkSession, tables_dir: str, files_per_batch: int = 2) -> DataFrame:
+    """Which micro-batch reads each landed file at n files per batch, one stream per directory."""
+    plans = (ordering.file_batch_plan(read_table(spark, tables_dir, t), files_per_batch)
+             for t in ("customer_files", "txn_files", "book_files"))
+    return reduce(DataFrame.unionByName, plans)
 
 
 def late_txn_rows(spark: SparkSession, tables_dir: str, files_per_batch: int = 2, delay_seconds: int = 600) -> DataFrame:

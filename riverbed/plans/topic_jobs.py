@@ -21,6 +21,7 @@ from riverbed.functions.json import json_field_types
 from riverbed.operators import aggregates, compaction, history, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
 from riverbed.session import new_work_dir
+from riverbed.sources.landing import read_parquet_dir
 from riverbed.sources.store import StoreTable
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
@@ -279,14 +280,19 @@ def book_topic_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.decode_json(read_topic(spark, book_topic(tables_dir)), BOOK_FIELDS, keep=TOPIC_KEEP)
 
 
+def all_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of the customer and the book topic."""
+    return read_topic(spark, customer_topic(tables_dir)).unionByName(read_topic(spark, book_topic(tables_dir)))
+
+
 def topic_message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer topic's records as text key and value with their metadata."""
-    return records.message_text(read_topic(spark, customer_topic(tables_dir)))
+    """Records of both topics as text key and value with their metadata."""
+    return records.message_text(all_topics(spark, tables_dir))
 
 
 def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Offset range, record count and time range of each customer topic partition."""
-    return aggregates.partition_offsets(read_topic(spark, customer_topic(tables_dir)))
+    """Offset range, record count and time range of each partition of both topics."""
+    return aggregates.partition_offsets(all_topics(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- validation
@@ -557,24 +563,38 @@ def line_feed_fields_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- inspection
 
 
-def stream_sql(spark: SparkSession, stream: DataFrame, view: str, sql: str) -> DataFrame:
-    """Register a stream as a named view and run a user's SQL query over it."""
-    stream.createOrReplaceTempView(view)
+def landed_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The landed lines that a table of a tables folder holds, as a stream."""
+    ddl = "file_name STRING, file_time TIMESTAMP, line_no INT, value STRING"
+    return read_parquet_dir(spark, tables_dir, ddl, glob=f"{name}.parquet")
+
+
+def stream_sql(spark: SparkSession, streams: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    """Register streams as named views and run a user's SQL query over them."""
+    for view, stream in streams.items():
+        stream.createOrReplaceTempView(view)
     return spark.sql(sql)
 
 
-PROFESSION_COUNT_SQL = "SELECT profession, COUNT(*) AS count FROM customers GROUP BY profession"
+PEOPLE_COUNT_SQL = """
+    SELECT kind, name, COUNT(*) AS count
+    FROM (SELECT 'profession' AS kind, profession AS name FROM customers
+          UNION ALL SELECT 'author', author FROM books)
+    GROUP BY kind, name
+"""
 
 
-def stream_sql_view(spark: SparkSession, tables_dir: str, sql: str = PROFESSION_COUNT_SQL, mode: str = "complete") -> DataFrame:
-    """A user's SQL over the decoded customer stream registered as view ``customers``.
+def stream_sql_view(spark: SparkSession, tables_dir: str, sql: str = PEOPLE_COUNT_SQL, mode: str = "complete") -> DataFrame:
+    """A user's SQL over two decoded streams: customer messages (view ``customers``) and landed books (``books``).
 
+    By default it counts customers per profession and books per author.
     Aggregating queries run in ``complete`` mode, row-by-row ones in ``append`` mode;
     the result is the last complete output, or every appended row, read back.
     """
     work = new_work_dir(spark, "stream_sql_view")
     decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir), streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
-    result = stream_sql(spark, decoded, "customers", sql)
+    books = records.decode_json(landed_stream(spark, tables_dir, "book_files"), BOOK_FIELDS, keep=("file_name", "line_no"))
+    result = stream_sql(spark, {"customers": decoded, "books": books}, sql)
     with state_partitions(spark):
         q = (
             result.writeStream.outputMode(mode)
@@ -602,10 +622,13 @@ def batch_preview_job(spark: SparkSession, stream: DataFrame, work: str, n: int
 
 
 def batch_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """Per-batch preview of the decoded customer topic stream."""
+    """Per-batch previews of decoded customers as the topic and the landed files deliver them."""
     work = new_work_dir(spark, "batch_preview")
-    decoded = records.decode_csv(read_topic(spark, customer_topic(tables_dir), streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
-    return batch_preview_job(spark, decoded, work, n)
+    messages = records.decode_csv(read_topic(spark, customer_topic(tables_dir), streaming=True), CUSTOMER_FIELDS, keep=TOPIC_KEEP)
+    landed = records.decode_csv(landed_stream(spark, tables_dir, "customer_files"), CUSTOMER_FIELDS, keep=("file_name", "line_no"))
+    previews = [batch_preview_job(spark, stream, f"{work}/{name}", n).select(F.lit(name).alias("stream"), "*")
+                for name, stream in (("topic", messages), ("files", landed))]
+    return previews[0].unionByName(previews[1])
 
 
 def book_latest_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

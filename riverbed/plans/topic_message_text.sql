@@ -1,4 +1,4 @@
--- Customer topic records with key and value as text.
+-- Records of both topics with key and value as text.
 SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset",
        "timestamp" AT TIME ZONE 'UTC' AS "timestamp"
-FROM customer_feed
+FROM (SELECT * FROM customer_feed UNION ALL BY NAME SELECT * FROM book_feed)

@@ -1,9 +1,9 @@
--- Offset range, distinct offsets and time range per customer topic partition.
+-- Offset range, distinct offsets and time range per partition of both topics.
 SELECT topic, "partition",
        MIN("offset") AS first_offset,
        MAX("offset") AS last_offset,
        COUNT(DISTINCT "offset")::BIGINT AS records,
        MIN("timestamp") AT TIME ZONE 'UTC' AS first_time,
        MAX("timestamp") AT TIME ZONE 'UTC' AS last_time
-FROM customer_feed
+FROM (SELECT * FROM customer_feed UNION ALL BY NAME SELECT * FROM book_feed)
 GROUP BY topic, "partition"
