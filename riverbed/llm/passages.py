@@ -1,7 +1,8 @@
 """Removal of passages that repeat across a corpus, found by sliding spans of sentences.
 
 Every run of consecutive sentences is hashed and joined with all others.  Where a run occurs more
-than once, its first occurrence stays and the sentences of all others go.
+than once, its first occurrence stays and the sentences of all others go.  What makes a passage is
+its number of words: a single sentence is one if it is long enough.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def sentence_runs(text: str, sentences: int, words: int) -> Iterator[tuple[int,
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 sentences: int = 3, words: int = 25) -> DataFrame:
+                 sentences: int = 1, words: int = 25) -> DataFrame:
     """Find the sentences that lie in a later occurrence of a run seen before.
 
     Occurrences are ordered by document id, NULL first, then by place in the text.  Returns one row
@@ -81,7 +82,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   sentences: int = 3, words: int = 25) -> DataFrame:
+                   sentences: int = 1, words: int = 25) -> DataFrame:
     """Cut every later occurrence of a repeated run of sentences out of its document.
 
     Returns the documents that changed: the id column, ``text`` (what is left, perhaps nothing),

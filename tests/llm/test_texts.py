@@ -104,6 +104,14 @@ def test_later_occurrences_of_a_passage_go(write_documents, prose):
     assert "".join(found[3].removed).strip() == passage
 
 
+@pytest.mark.parametrize("sentences, words", [(1, 30), (2, 26)])
+def test_a_passage_may_be_one_or_two_long_sentences(write_documents, prose, sentences, words):
+    passage, texts = prose(2, sentences, words), [prose(i) for i in range(30, 34)]
+    docs = write_documents([(1, f"{texts[0]} {passage} {texts[1]}"), (2, f"{texts[2]} {passage} {texts[3]}")])
+    found = passages.remove_repeats(docs).collect()
+    assert [(r.doc_id, r.text, r.sources) for r in found] == [(2, f"{texts[2]} {texts[3]}", [1])]
+
+
 def test_sentence_runs_against_every_run(prose):
     text = "Short one. " + prose(3, sentences=9, words=4) + "\n\nTail without an end"
     bounds = passages.sentence_bounds(text)
