@@ -1,15 +1,15 @@
 """Removal of passages that repeat across a corpus, found by sliding spans of sentences.
 
-Every run of consecutive sentences is hashed and joined with all others.  Where a run occurs more
-than once, its first occurrence stays and the sentences of all others go.  What makes a passage is
-its number of words: a single sentence is one if it is long enough.
+Runs of consecutive sentences that cover every long enough passage are hashed and joined with all
+others.  Where a run occurs more than once, its first occurrence stays and the sentences of all
+others go.  What makes a passage is its number of words: a single sentence is one if it is long enough.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,22 +29,49 @@ def sentence_bounds(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in SENTENCE.finditer(text)]
 
 
+def _shortest_runs(lengths: list[int], sentences: int, words: int) -> Iterator[tuple[int, int]]:
+    """First and last place of the shortest run from each sentence, given the sentences' words."""
+    end = held = 0
+    for start, length in enumerate(lengths):
+        while end < len(lengths) and (end - start < sentences or held < words):
+            held += lengths[end]
+            end += 1
+        if end - start < sentences or held < words:
+            return
+        yield start, end - 1
+        held -= length
+
+
+def _hashed(said: list[list[str]], runs: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, bytes]]:
+    for start, end in runs:
+        run = " ".join(w for s in said[start:end + 1] for w in s)
+        yield start, end, hashlib.blake2b(run.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
+
+def _said(text: str) -> list[list[str]]:
+    return [text[a:b].lower().split() for a, b in sentence_bounds(text)]
+
+
 def sentence_runs(text: str, sentences: int, words: int) -> Iterator[tuple[int, int, bytes]]:
     """For each sentence, the shortest run from it of at least so many sentences and words.
 
     Yields the run's first and last sentence and a hash of its words in lower case.
     """
-    said = [text[a:b].lower().split() for a, b in sentence_bounds(text)]
-    end = held = 0
-    for start in range(len(said)):
-        while end < len(said) and (end - start < sentences or held < words):
-            held += len(said[end])
-            end += 1
-        if end - start < sentences or held < words:
-            return
-        run = " ".join(w for s in said[start:end] for w in s)
-        yield start, end - 1, hashlib.blake2b(run.encode("utf-8", "surrogatepass"), digest_size=16).digest()
-        held -= len(said[start])
+    said = _said(text)
+    return _hashed(said, _shortest_runs([len(s) for s in said], sentences, words))
+
+
+def covering_runs(text: str, sentences: int, words: int) -> Iterator[tuple[int, int, bytes]]:
+    """The shortest runs from each sentence and up to each sentence, once each, as ``sentence_runs``.
+
+    Those that lie in a passage cover all of it: near its end, where a run from a sentence would
+    reach past the passage, the run up to its last sentence holds that sentence.
+    """
+    said = _said(text)
+    lengths, last = [len(s) for s in said], len(said) - 1
+    runs = set(_shortest_runs(lengths, sentences, words))
+    runs.update((last - end, last - start) for start, end in _shortest_runs(lengths[::-1], sentences, words))
+    return _hashed(said, sorted(runs))
 
 
 def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -59,7 +86,7 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(i, *r) for i, text in enumerate(batch.column(2).to_pylist())
-                     for r in sentence_runs(text or "", sentences, words)]
+                     for r in covering_runs(text or "", sentences, words)]
             if found:
                 rows, starts, ends, hashes = zip(*found)
                 at = pa.array(rows)

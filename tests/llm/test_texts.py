@@ -121,6 +121,27 @@ def test_sentence_runs_against_every_run(prose):
     assert [(s, e) for s, e, _ in passages.sentence_runs(text, 3, 12)] == [r for r in runs if r[1] is not None]
 
 
+def test_a_passage_goes_up_to_its_last_sentence(write_documents, prose):
+    passage = " ".join(prose(40 + i, 1, n) for i, n in enumerate((30, 2, 2, 17)))
+    texts = [prose(i) for i in range(50, 54)]
+    docs = write_documents([(1, f"{texts[0]} {passage} {texts[1]}"), (2, f"{texts[2]} {passage} {texts[3]}")])
+    for sentences in (1, 3):
+        found = passages.remove_repeats(docs, sentences=sentences).collect()
+        assert [(r.doc_id, r.text) for r in found] == [(2, f"{texts[2]} {texts[3]}")]
+
+
+def test_runs_cover_every_passage(prose):
+    text = " ".join(prose(60 + i, 1, n) for i, n in enumerate((9, 1, 14, 3, 3, 20, 2, 7, 7, 1, 1, 12)))
+    lengths = [len(text[a:b].split()) for a, b in passages.sentence_bounds(text)]
+    runs = [(s, e) for s, e, _ in passages.covering_runs(text, 2, 12)]
+    assert len(runs) == len(set(runs))
+    for start in range(len(lengths)):
+        for end in range(start + 1, len(lengths)):
+            if sum(lengths[start:end + 1]) >= 12:
+                covered = {i for s, e in runs if start <= s and e <= end for i in range(s, e + 1)}
+                assert covered == set(range(start, end + 1))
+
+
 def test_no_documents(write_documents, vocabulary):
     docs = write_documents([])
     assert passages.remove_repeats(docs).count() == 0
