@@ -33,12 +33,17 @@ def as_text(col: Column | str) -> Column:
 # from_csv fails on records of more fields than this.
 MAX_FIELDS = 20_000
 
+# One field as from_csv reads it: quotes count only at its start, and text after the closing quote
+# belongs to the field.  Every repetition is possessive, so that long records need no deep stack.
+ONE_FIELD = '(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+)'
+
 
 def _without_surplus(value: Column, n: int) -> Column:
     """A record of very many fields cut after the one past the n-th; others as they are."""
-    one_field = '(?:"[^"]*+"|[^",]++)*+'
     commas = F.length(value) - F.length(F.replace(value, F.lit(",")))
-    return F.when(commas >= MAX_FIELDS, F.regexp_extract(value, f"^(?:{one_field},){{{n}}}{one_field}", 0)).otherwise(value)
+    # Commas inside quotes separate nothing; only records with many commas are looked at closely.
+    too_many = (commas >= MAX_FIELDS) & value.rlike(f"^(?:{ONE_FIELD},){{{MAX_FIELDS}}}+")
+    return F.when(too_many, F.regexp_extract(value, f"^(?:{ONE_FIELD},){{{n}}}{ONE_FIELD}", 0)).otherwise(value)
 
 
 def csv_fields(value: Column | str, n: int, prefix: str = "f") -> Column:
