@@ -84,7 +84,8 @@ def mix(docs: DataFrame, mixture: Mixture, domain: Column, language: str = "lang
     work = new_work_dir(docs.sparkSession, "mixing")
     labels = [F.coalesce(c.cast("string"), F.lit("unknown")).alias(n)
               for n, c in zip(LEVELS, (domain, F.col(language), F.col(source)))]
-    order = F.xxhash64(F.col(id_col).cast("string"), F.lit(mixture.seed))
+    # The text tells rows apart that have no id of their own.
+    order = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col), F.lit(mixture.seed))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), *labels, order.alias("place"),
                        (word_count(F.col(text_col)) if tokens is None else tokens).alias("tokens"))
     rows = rows.withColumn("slice", F.pmod("place", F.lit(slices)).cast("int"))
@@ -100,9 +101,10 @@ def mix(docs: DataFrame, mixture: Mixture, domain: Column, language: str = "lang
     plan = plan.select(*LEVELS, "epochs", mask.alias("mask"), (F.round("budget") - F.col("epochs") * F.col("tokens")).alias("rest"))
     filled = by_slice.join(plan, list(LEVELS)).withColumn("at", F.col("slice").bitwiseXOR(F.col("mask")))
     up_to = Window.partitionBy(*LEVELS).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    filled = filled.withColumn("sum", F.sum("tokens").over(up_to)).where(F.col("sum") <= F.col("rest"))
-    ends = filled.groupBy(*LEVELS).agg((F.max("at") + 1).alias("cut"), F.max("sum").alias("used"))
-    plan.join(ends, list(LEVELS), "left").fillna({"cut": 0, "used": 0}).write.parquet(f"{work}/plan")
+    filled = filled.withColumn("sum", F.sum("tokens").over(up_to)).where(F.col("sum") > F.col("rest"))
+    # The budget ends in the first slice that does not fit whole; without one, every slice fits.
+    ends = filled.groupBy(*LEVELS).agg(F.min("at").alias("cut"), F.min(F.col("sum") - F.col("tokens")).alias("used"))
+    plan.join(ends, list(LEVELS), "left").fillna({"cut": slices, "used": 0}).write.parquet(f"{work}/plan")
     plan = docs.sparkSession.read.parquet(f"{work}/plan")
 
     planned = rows.join(plan, list(LEVELS)).withColumn("at", F.col("slice").bitwiseXOR(F.col("mask")))

@@ -97,6 +97,13 @@ def test_mixture_meets_its_budget(write_documents):
     assert mixing.mix(docs.limit(0), mixture, F.lit("all")).count() == 0
 
 
+def test_small_sources_give_every_document_that_fits(write_documents):
+    rows = [(i, "w", "en", f"s{i % 10}") for i in range(600)]
+    rows += [(None, f"w{i}", "en", "no ids") for i in range(60)] + [(1000, "w", "en", "equal rows")] * 60
+    chosen = mixing.mix(write_documents(rows), mixing.Mixture(budget_share=0.5), F.lit("all"), slices=64)
+    assert {r.source: r["count"] for r in chosen.groupBy("source").count().collect()} == dict.fromkeys({r[3] for r in rows}, 30)
+
+
 def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
