@@ -121,7 +121,7 @@ class PieceModel:
 
 def fit_pieces(labelled: DataFrame, model_file: str, text_col: str = "text", lang_col: str = "lang",
                per_language: int = 2000, seed: int = 7) -> PieceModel:
-    """Learn piece probabilities from a sample of about ``per_language`` rows of each language.
+    """Learn piece probabilities from a sample of about ``per_language`` distinct texts of each language.
 
     The vocabulary is that of a SentencePiece model; a language's probabilities are the shares
     of the pieces in the segmented words of its sample, each count raised by a tenth.  Rows with
@@ -132,7 +132,8 @@ def fit_pieces(labelled: DataFrame, model_file: str, text_col: str = "text", lan
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
     size = tokenizer.get_piece_size()
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
+    counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
         raise ValueError("no labelled rows to learn languages from")
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
@@ -153,7 +154,9 @@ def fit_pieces(labelled: DataFrame, model_file: str, text_col: str = "text", lan
                     [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(n[used])],
                     names=["lang", "piece", "n"])
 
-    sampled = map_rows(rows.where(drawn < share[F.col("lang")]), count_pieces, "lang string, piece bigint, n bigint")
+    # Copies of a text are drawn together; one of them teaches.
+    sample = rows.where(drawn < share[F.col("lang")]).distinct()
+    sampled = map_rows(sample, count_pieces, "lang string, piece bigint, n bigint")
     seen = sampled.groupBy("lang", "piece").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts)
     table = np.full((size, len(languages)), 0.1)

@@ -83,6 +83,15 @@ def test_languages_of_held_out_documents(spark, tables_dir, vocabulary):
     assert len(rows) > 200 and right / len(rows) > 0.99
 
 
+def test_copies_teach_no_more_than_one_text(write_documents, prose, vocabulary):
+    texts = [(i, prose(i, 2), "ab"[i % 2]) for i in range(80)]
+    copies = [(100 + i, *texts[i % 40][1:]) for i in range(400)]
+    once, often = (language.fit_pieces(write_documents(rows), vocabulary("piece_bpe_32k.model"), per_language=20)
+                   for rows in (texts, texts + copies))
+    assert np.array_equal(once.probs, often.probs)
+    assert once.probs.max() > 2 * once.probs.min()  # something was learned
+
+
 def test_texts_without_letters_have_no_language(write_documents, vocabulary):
     docs = write_documents([(1, "der und die", "de"), (2, "the and of", "en"), (3, None, "en"), (4, "12 %", "en"),
                             (5, "the the", None), (None, "die die"), (6, "the" * 9000)])
