@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbed.llm import chat, exact, language, mixing, near, passages, pieces, token_counts, vectors, warc
+from riverbed.llm import (
+    chat,
+    exact,
+    fill_middle,
+    language,
+    main_text,
+    mixing,
+    near,
+    negatives,
+    passages,
+    pieces,
+    token_counts,
+    vectors,
+    warc,
+)
 from riverbed.session import new_work_dir
 from riverbed.sources.tables import read_table
 
@@ -94,3 +108,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(files).select(
         F.col("id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and the like."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document turned into a fill-in-the-middle text, and of the text rebuilt from it."""
+    made = fill_middle.fill_middle(read_table(spark, tables_dir, "documents"))
+    whole = fill_middle.restored(F.col("form"), F.col("output"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(whole, 256).alias("restored_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth embedding and each of its best positives."""
+    return negatives.mine_negatives(embeddings, F.col("vec_id") % 50 == 0)
