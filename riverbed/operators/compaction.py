@@ -106,3 +106,22 @@ def disagreements(
     found = joined.select(key, status.alias("status"), differing.alias("fields"))
     named = F.when(F.col("status") == "differs", F.col("fields")).otherwise(F.array().cast("array<string>"))
     return found.where((F.col("status") != "differs") | (F.size("fields") > 0)).withColumn("fields", named)
+
+
+def newest_fields(updates: DataFrame, table: DataFrame, key: str, fields: Sequence[str], order: Sequence[str], version: str) -> DataFrame:
+    """One row per key, each field from the newest record in which it is not NULL.
+
+    ``updates`` are records with ``source``, newest by the greatest ``order``.  Rows of ``table`` are older than all of
+    them, newest by ``version``, ties going to the field's least value.  ``sources`` names where the key occurs.
+    """
+    sides = [updates.select(key, "source", F.struct(*order).alias("at"), F.lit(None).cast("bigint").alias("age_rank"), *fields)]
+    sides.append(table.select(key, F.lit("store").alias("source"), F.lit(None).cast(sides[0].schema["at"].dataType).alias("at"),
+                              (-F.col(version)).alias("age_rank"), *fields))
+    known = sides[0].unionByName(sides[1])
+    aggregates = [F.array_sort(F.collect_set("source")).alias("sources")]  # a handful of names
+    for f in fields:
+        has = F.col(f).isNotNull()
+        aggregates += [F.max(F.when(has & F.col("at").isNotNull(), F.struct("at", f))).alias(f"new_{f}"),
+                       F.min(F.when(has & F.col("at").isNull(), F.struct("age_rank", f))).alias(f"old_{f}")]
+    rows = known.groupBy(key).agg(*aggregates).where(F.col(key).isNotNull())
+    return rows.select(key, *(F.coalesce(f"new_{f}.{f}", f"old_{f}.{f}").alias(f) for f in fields), "sources")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,7 @@ from riverbed.functions.fields import utc_date
 from riverbed.operators import aggregates, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, TXN_FIELDS
 from riverbed.session import new_work_dir
-from riverbed.sources.landing import LandingDir, read_parquet_dir
+from riverbed.sources.landing import LINES_DDL, LandingDir, number_lines, placed_lines, read_parquet_dir
 from riverbed.sources.samples import csv_sample_types, json_sample_types
 from riverbed.sources.tables import read_table
 from riverbed.streaming.run import start_once, state_partitions
@@ -32,6 +32,7 @@ from riverbed.streaming.sinks import (
     path_exists,
     quarantine_writer,
     read_quarantined,
+    write_batch_to_path,
 )
 
 LINE_KEEP = ("file_name", "line_no")
@@ -63,9 +64,19 @@ def fields_of(schema: StructType) -> list[tuple[str, str]]:
 # ---------------------------------------------------------------- raw lines
 
 
-def text_dir_lines_job(spark: SparkSession, landing: LandingDir, work: str) -> DataFrame:
-    """Every line of every landed file once, as unparsed text with file and line number."""
-    return _to_parquet(spark, landing.lines(spark), work)
+def text_dir_lines_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Every line of every landed file once, as unparsed text with file and line number.
+
+    Files may be of any size: several tasks read a large one.
+    """
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch_to_path(number_lines(rows, landing.name_prefix), batch_id, f"{work}/out")
+
+    stream = placed_lines(spark, landing.path, max_files_per_trigger=files_per_batch, glob=landing.glob)
+    start_once(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
+    if not path_exists(spark, f"{work}/out"):  # no file has landed yet
+        return spark.createDataFrame([], LINES_DDL)
+    return spark.read.schema(LINES_DDL).parquet(f"{work}/out").drop("batch")
 
 
 def customer_line_fields_job(spark: SparkSession, landing: LandingDir, work: str) -> DataFrame:
@@ -186,6 +197,16 @@ def city_state_txn_totals_job(
     return latest_emitted(spark, f"{work}/emitted", ["city", "state"])
 
 
+def punctual_txns(lines: DataFrame, delay: str) -> DataFrame:
+    """A stream's transactions with a time, without those that arrive behind the watermark.
+
+    A windowed aggregate alone would drop a late row only once its whole window is closed.  Every
+    line is delivered once; removing repeats of lines serves to drop late rows by their own time.
+    """
+    timed = decoded_txns(lines, fence=True).where(F.col("txndate").isNotNull()).withWatermark("txndate", delay)
+    return timed.dropDuplicates([*LINE_KEEP, "txndate"])
+
+
 def windowed_totals_append_job(
     spark: SparkSession,
     landing: LandingDir,
@@ -199,8 +220,7 @@ def windowed_totals_append_job(
     Rows arriving behind the watermark (latest event time seen minus ``delay``) are
     dropped; windows still open at the end are not output.  State is checkpointed.
     """
-    decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch), fence=True)
-    timed = decoded.where(F.col("txndate").isNotNull()).withWatermark("txndate", delay)
+    timed = punctual_txns(landing.lines(spark, max_files_per_trigger=files_per_batch), delay)
     totals = aggregates.windowed_totals_stream(timed, "txndate", window, ("city", "state"))
     with state_partitions(spark):
         q = file_sink(totals, f"{work}/out", f"{work}/checkpoint").trigger(availableNow=True).start()
@@ -208,6 +228,33 @@ def windowed_totals_append_job(
     return spark.read.parquet(f"{work}/out")
 
 
+def city_hour_peaks_job(
+    spark: SparkSession,
+    landing: LandingDir,
+    work: str,
+    part: str = "10 minutes",
+    whole: str = "1 hour",
+    delay: str = "10 minutes",
+    files_per_batch: int = 2,
+) -> DataFrame:
+    """Totals of each closed hour per (city, state), emitted once, with the hour's busiest ten minutes.
+
+    Ten-minute totals feed hourly ones in the same stream, so hours cost one row per ten minutes.  Of
+    equally busy parts the earliest counts.  Late rows are dropped as in :func:`punctual_txns`.
+    """
+    timed = punctual_txns(landing.lines(spark, max_files_per_trigger=files_per_batch), delay)
+    keys = ("city", "state")
+    parts = aggregates.totals_by(timed, [F.window("txndate", part).alias("part"), *keys], "amount")
+    hours = parts.groupBy(F.window(F.window_time("part"), whole).alias("hour"), *keys).agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("amount_total").cast("decimal(22,2)").alias("amount_total"),
+        F.max(F.struct("txn_count", (-F.unix_micros("part.start")).alias("start"))).alias("peak"))
+    out = hours.select(F.col("hour.start").alias("hour_start"), *keys, "txn_count", "amount_total",
+                       F.timestamp_micros(-F.col("peak.start")).alias("peak_start"), F.col("peak.txn_count").alias("peak_count"))
+    with state_partitions(spark):
+        start_once(file_sink(out, f"{work}/out", f"{work}/checkpoint"))
+    return spark.read.schema(out.schema).parquet(f"{work}/out")
+
+
 def parquet_dir_stream_job(spark: SparkSession, directory: str, schema: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """A directory of Parquet files streamed with a declared schema, every row once."""
     stream = read_parquet_dir(spark, directory, schema, max_files_per_trigger=files_per_batch)
@@ -400,3 +447,21 @@ def txn_files_load_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed transaction into one table once; report per file what became of its lines."""
     work = new_work_dir(spark, "txn_files_load_once")
     return load_txns_once(spark, read_table(spark, tables_dir, "txn_files"), f"{work}/table", work)
+
+
+def daily_sales_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the total of each sales day grew with every day that transactions for it landed.
+
+    A transaction counts where it landed first.  Lines without an id, a time or an amount are left out.
+    """
+    place = ("file_time", "file_name", "line_no")
+    fields = [(n, "decimal(22,2)" if n == "amount" else t) for n, t in TXN_FIELDS[:3]]
+    txns = records.decode_csv(read_table(spark, tables_dir, "txn_files"), fields, keep=place, fence=True)
+    first = txns.where("txnid IS NOT NULL AND txndate IS NOT NULL AND amount IS NOT NULL").groupBy("txnid").agg(
+        F.min(F.struct(*place, "txndate", "amount")).alias("first"))
+    landed = first.groupBy(utc_date(F.col("first.txndate")).alias("sales_day"), utc_date(F.col("first.file_time")).alias("known_on")).agg(
+        F.count(F.lit(1)).alias("added"), F.sum("first.amount").alias("amount"))
+    # A row per pair of days is left to add up.
+    so_far = Window.partitionBy("sales_day").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return landed.select("sales_day", "known_on", "added", F.sum("added").over(so_far).alias("txn_count"),
+                         F.sum("amount").over(so_far).cast("decimal(22,2)").alias("amount_total"))

@@ -13,11 +13,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riverbed.functions.json import json_field_types
+from riverbed.functions.fields import as_text, utc_date
+from riverbed.functions.json import json_field_types, json_object
+from riverbed.functions.types import covering_type, merged_type
 from riverbed.operators import aggregates, compaction, history, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
 from riverbed.session import new_work_dir
@@ -670,3 +674,103 @@ def book_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     messages = read_table(spark, tables_dir, "book_feed").unionByName(read_table(spark, tables_dir, "book_updates"))
     sample = read_table(spark, tables_dir, "sample_files").where(F.col("name") == "book_sample.json")
     return schema_drift(messages, sample)
+
+
+def merged_schema(values: DataFrame, value: str = "value") -> DataFrame:
+    """The columns that hold every top-level field of all JSON objects among ``values`` without loss.
+
+    One aggregate merges the types of all rows.  Returns ``position``, ``column_name`` and ``data_type``; text that
+    is not one complete object is left out.
+    """
+    objects = values.select(json_object(F.col(value).cast("string")).alias("object")).where("object IS NOT NULL")
+    found = objects.agg(F.schema_of_variant_agg("object")).first()[0]  # one type
+    merged = merged_type(found)
+    fields = sorted(merged.fields, key=lambda f: f.name.encode()) if isinstance(merged, StructType) else []
+    rows = [(i, f.name, covering_type(f.dataType)) for i, f in enumerate(fields, 1)]
+    return values.sparkSession.createDataFrame(rows, "position INT, column_name STRING, data_type STRING")
+
+
+def read_with_schema(values: DataFrame, columns: DataFrame, value: str = "value") -> DataFrame:
+    """JSON objects as the columns that :func:`merged_schema` found; mixed values come as their JSON text."""
+    named = ", ".join(f"`{r.column_name.replace('`', '``')}` {r.data_type}" for r in columns.orderBy("position").collect())
+    text = F.col(value).cast("string")
+    rows = values.select(F.when(json_object(text).isNotNull(), F.from_json(text, named)).alias("object"))
+    return rows.where("object IS NOT NULL").select("object.*")
+
+
+def book_merged_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One schema for the messages of both book topics and the landed book lines."""
+    tables = (read_table(spark, tables_dir, t).select(F.col("value").cast("string").alias("value"))
+              for t in ("book_feed", "book_updates", "book_files"))
+    return merged_schema(reduce(DataFrame.unionByName, tables))
+
+
+def store_daily_sketches(rows: DataFrame, day: str, key: str, path: str, precision: int = 14) -> None:
+    """Write one sketch per day of the distinct values of ``key``; days written again are replaced.
+
+    A sketch takes up to ``2 ** precision`` bytes and errs by 1.04 / sqrt of that, 0.8 % by default.
+    """
+    sketches = rows.where(F.col(key).isNotNull()).groupBy(day).agg(F.hll_sketch_agg(key, precision).alias("sketch"))
+    sketches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+
+
+def distinct_in_spans(sketches: DataFrame, day: str = "day", spans: Sequence[int] = (1, 7, 28), name: str = "customers") -> DataFrame:
+    """For each stored day, the distinct values of spans of so many days that end with it."""
+    ahead = sketches.select(F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("ahead"), day, "sketch")
+    ahead = ahead.withColumn(day, F.date_add(day, F.col("ahead")))
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ahead") < n, F.col("sketch")))).cast("double").alias(f"{name}_{n}d")
+              for n in spans]
+    return ahead.groupBy(day).agg(*counts, F.min("ahead").alias("nearest")).where("nearest = 0").drop("nearest")
+
+
+def active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different customers active per day, week and four weeks, from stored daily sketches."""
+    path = f"{new_work_dir(spark, 'active_customers')}/sketches"
+    feed = records.decode_csv(read_topic(spark, customer_topic(tables_dir)), CUSTOMER_FIELDS[:1], keep=("timestamp",), fence=True)
+    store_daily_sketches(feed.withColumn("day", utc_date(F.col("timestamp"))), "day", "custid", path)
+    return distinct_in_spans(spark.read.schema("sketch BINARY, day DATE").parquet(path))
+
+
+# Updates are looked for in the slice of time that a book message lies in, and in the next one.
+LAUNCH_UPDATES_SQL = """
+    SELECT b.code, b.partition AS book_partition, b.offset AS book_offset, b.at AS announced_at, b.price,
+           u.partition AS update_partition, u.offset AS update_offset, u.at AS updated_at, u.price AS new_price
+    FROM (SELECT *, explode(array(slice, slice + 1)) AS near FROM book_messages) b
+    JOIN book_changes u ON b.code = u.code AND b.near = u.slice
+     AND u.at >= b.at AND u.at <= b.at + make_dt_interval(0, 0, 0, {seconds})
+"""
+
+
+def book_prices(stream: DataFrame, span_seconds: int, delay: str | None = None) -> DataFrame:
+    """Keyed book messages of a stream, each once: ``code``, ``at``, ``slice`` (of time), ``price`` and its place.
+
+    With ``delay``, messages that arrive later than that behind the newest are dropped, and so is old state.
+    """
+    keyed = stream.where(F.col("key").isNotNull()).select(as_text("key").alias("code"), "value", F.col("timestamp").alias("at"), *TOPIC_KEEP)
+    if delay:
+        keyed = keyed.withWatermark("at", delay)
+    once = keyed.dropDuplicates([*TOPIC_KEEP, *(["at"] if delay else [])])
+    prices = records.decode_json(once, BOOK_FIELDS[-1:], keep=("code", "at", *TOPIC_KEEP), objects_only=True)
+    return prices.withColumn("slice", F.floor(F.unix_seconds("at") / F.lit(span_seconds)))
+
+
+def launch_updates_job(spark: SparkSession, books: TopicSource, updates: TopicSource, work: str, span: str = "7 days",
+                       delay: str | None = None, limits: Mapping[str, int] | None = None) -> DataFrame:
+    """Each book message with the updates of its book sent within ``span`` after it.
+
+    Both topics are streams that SQL queries see as ``book_messages`` and ``book_changes``.  A hot book's messages
+    meet by slices of time, not in one task.  Without ``delay`` a message counts however late it comes.
+    """
+    seconds = aggregates.duration_seconds(span)
+    streams = {name: book_prices(read_topic(spark, source, streaming=True, **(limits or {})), seconds, delay)
+               for name, source in (("book_messages", books), ("book_changes", updates))}
+    pairs = stream_sql(spark, streams, LAUNCH_UPDATES_SQL.format(seconds=seconds))
+    with state_partitions(spark):
+        start_once(file_sink(pairs, f"{work}/pairs", f"{work}/checkpoint"))
+    return spark.read.schema(pairs.schema).parquet(f"{work}/pairs")
+
+
+def book_launch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book messages joined with the updates of the week after them, both topics read as streams."""
+    updates = TopicArchive(tables_dir, "book_updates.parquet")
+    return launch_updates_job(spark, book_topic(tables_dir), updates, new_work_dir(spark, "book_launch_updates"))

@@ -8,7 +8,7 @@ from riverbed.operators import aggregates, records
 from riverbed.operators.records import CUSTOMER_FIELDS
 from riverbed.plans import landing_jobs
 from riverbed.streaming.sinks import final_complete_output, latest_emitted
-from riverbed.sources.landing import LandingDir
+from riverbed.sources.landing import LandingDir, placed_lines
 from riverbed.streaming.run import await_all, run_until_caught_up, start_once, state_partitions
 from riverbed.streaming.sinks import batch_recorder, file_sink, read_csv_output, read_recorded
 from tests.landing import write_files
@@ -96,6 +96,43 @@ def test_watermark_drops_rows_behind_the_cutoff(spark, work):
     assert [(str(r["window_start"]), r["city"], r["txn_count"]) for r in out] == [("2026-03-02 10:00:00", "Town", 2)]
 
 
+def land_times(path, times):
+    """One transaction per file, files arrive one per batch."""
+    write_files(path, [[f"{i},2026-03-02 {t},{i}.50,Books,P1,Town,ST,cash"] for i, t in enumerate(times)])
+    return LandingDir(path)
+
+
+def test_a_late_row_of_an_open_window_is_dropped(spark, work):
+    # the watermark is at 10:21 when the fourth file arrives, and its window ends at 10:30
+    landing = land_times(f"{work}/in", ["10:05:00", "10:31:00", "10:22:00", "10:21:00", "10:50:00"])
+    out = landing_jobs.windowed_totals_append_job(spark, landing, f"{work}/job", files_per_batch=1).collect()
+    assert sorted((str(r["window_start"])[11:16], r["txn_count"]) for r in out) == [("10:00", 1), ("10:20", 1), ("10:30", 1)]
+
+
+def test_hours_are_emitted_once_with_their_busiest_part(spark, work):
+    landing = land_times(f"{work}/in", ["10:05:00", "10:51:00", "10:45:00", "10:52:00", "11:01:00", "11:11:00"])
+    first = landing_jobs.city_hour_peaks_job(spark, landing, f"{work}/job", files_per_batch=1).collect()
+    assert [(str(r.hour_start)[11:16], r.txn_count, str(r.amount_total), str(r.peak_start)[11:16], r.peak_count) for r in first] == [
+        ("10:00", 4, "8.00", "10:50", 2)]
+    write_files(landing.path, [["9,2026-03-02 12:10:00,,Books,P1,Town,ST,cash"]], start=6)
+    again = landing_jobs.city_hour_peaks_job(spark, landing, f"{work}/job", files_per_batch=1).collect()
+    assert sorted((str(r.hour_start)[11:16], r.txn_count, str(r.peak_start)[11:16]) for r in again) == [
+        ("10:00", 4, "10:50"), ("11:00", 2, "11:00")]
+
+
+def test_tasks_share_a_large_file_and_its_numbers_hold(spark, work):
+    lines = [f"line {i}" + "x" * (i % 7) + ("\r" if i % 3 == 0 else "") for i in range(5000)] + ["", "last"]
+    write_files(f"{work}/in", [lines, ["other"], [""]])
+    whole = LandingDir(f"{work}/in", "landing/").lines(spark, streaming=False).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = landing_jobs.text_dir_lines_job(spark, LandingDir(f"{work}/in", "landing/"), f"{work}/job").collect()
+        ranges = placed_lines(spark, f"{work}/in", streaming=False).select("file", "block").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(map(tuple, found)) == sorted(map(tuple, whole)) and ranges > 10
+
+
 def test_fan_out_failure_stops_all_and_raises(spark, work):
     landing = LandingDir(f"{work}/in")
     write_files(landing.path, [[PILOT]])
