@@ -1,8 +1,8 @@
 """Near-duplicate vectors, found with cells of the E8 lattice and verified by cosine.
 
-Each table projects the vectors to eight dimensions at random and files every vector under the
-lattice point nearest to it and under the closest neighbouring points.  Vectors that meet
-in a cell are compared in full.
+Each table projects the vectors twice to eight dimensions at random.  A cell is a pair of lattice points,
+one of each projection: the nearest ones, or a closest neighbour in place of either or both.
+Vectors that meet in a cell are compared in full.
 """
 
 from __future__ import annotations
@@ -28,14 +28,15 @@ class NearVectors:
     """Least cosine of a link, and the lattice tables that find candidates.
 
     ``cell`` is the size of a lattice cell for vectors of length one: larger cells miss fewer links
-    and make more comparisons.  Four tables with six neighbours find 99.8 % of pairs whose cosine is
-    just 0.95, and more of closer ones.
+    and make more comparisons.  Five tables with two neighbours find 99.6 % of pairs whose cosine is
+    just 0.95, and more of closer ones.  Comparisons of unlike vectors grow with the table: at 32,000
+    random vectors each is compared with 2.4 others.  Far larger tables need smaller cells and more tables.
     """
 
     cosine: float = 0.95
-    cell: float = 0.9
-    tables: int = 4
-    neighbours: int = 6
+    cell: float = 1.5
+    tables: int = 5
+    neighbours: int = 2
     seed: int = 7
     part: int = 2000
 
@@ -72,14 +73,18 @@ def cells(unit: np.ndarray, how: NearVectors) -> np.ndarray:
     rng = np.random.default_rng(how.seed)
     steps, out = shortest_vectors(), []
     for table in range(how.tables):
-        points = unit @ rng.normal(size=(unit.shape[1], 8)) / how.cell + rng.uniform(0, 2, 8)
-        home = lattice_points(points)
-        nearest = np.argsort(-((points - home) @ steps.T), axis=1, kind="stable")[:, :how.neighbours]
-        near = np.concatenate([home[:, None], home[:, None] + steps[nearest]], axis=1)
-        codes = np.full(near.shape[:2], table + 1, np.uint64)
-        for k in range(8):
-            codes = mix(codes * GOLDEN + (2 * near[:, :, k]).astype(np.int64).view(np.uint64))
-        out.append(codes.view(np.int64))
+        halves = []
+        for _ in range(2):
+            points = unit @ rng.normal(size=(unit.shape[1], 8)) / how.cell + rng.uniform(0, 2, 8)
+            home = lattice_points(points)
+            nearest = np.argpartition((home - points) @ steps.T, how.neighbours, axis=1)[:, :how.neighbours]
+            near = np.concatenate([home[:, None], home[:, None] + steps[nearest]], axis=1)
+            codes = np.full(near.shape[:2], 2 * table + len(halves) + 1, np.uint64)
+            for k in range(8):
+                codes = mix(codes * GOLDEN + (2 * near[:, :, k]).astype(np.int64).view(np.uint64))
+            halves.append(codes)
+        pairs = mix(halves[0][:, :, None] * GOLDEN + halves[1][:, None, :])
+        out.append(pairs.reshape(len(unit), -1).view(np.int64))
     return np.stack(out, axis=1)
 
 
@@ -101,12 +106,11 @@ def find_links(vectors: DataFrame, how: NearVectors) -> DataFrame:
                 vectors = np.asarray(lists.flatten(), np.float64).reshape(len(lists), -1)
                 vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
                 codes = cells(vectors, how)
-                each = codes.shape[1] * codes.shape[2]
-                rows = pa.array(np.repeat(np.arange(len(lists)), each))
+                filed = pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1) * codes[0].size, pa.int32()), codes.ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(codes.ravel()), batch.column(0).take(rows), batch.column(1).take(rows),
-                     pa.array([v.tobytes() for v in vectors]).take(rows), pa.array([c.tobytes() for c in codes]).take(rows)],
-                    names=["cell", "node", "n", "vector", "cells"])
+                    [batch.column(0), batch.column(1), pa.array([v.tobytes() for v in vectors]),
+                     pa.array([c.tobytes() for c in codes]), filed],
+                    names=["node", "n", "vector", "cells", "filed"])
 
     def first_meeting(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The first cell, by table and then by hash, that two vectors share."""
@@ -160,13 +164,17 @@ def find_links(vectors: DataFrame, how: NearVectors) -> DataFrame:
         if rest is not None:
             yield compare(rest.reset_index(drop=True))
 
-    work = new_work_dir(vectors.sparkSession, "near-vectors")
-    map_rows(vectors, file, "cell bigint, node bigint, n bigint, vector binary, cells binary").write.parquet(f"{work}/filed")
-    filed = vectors.sparkSession.read.parquet(f"{work}/filed")
+    spark, work = vectors.sparkSession, new_work_dir(vectors.sparkSession, "near-vectors")
+    schema = "node bigint, n bigint, vector binary, cells binary, filed array<bigint>"
+    map_rows(vectors, file, schema).write.parquet(f"{work}/coded")
+    coded = spark.read.parquet(f"{work}/coded")
+    filed = coded.select("node", F.explode("filed").alias("cell"))
     # A cell with too many vectors is cut into parts; every two parts meet in a group of their own.
+    # Written first, so that Spark can split a cell of very many vectors.
     sizes = filed.groupBy("cell").count().where("count > 1")
-    sizes = sizes.select("cell", F.ceil(F.col("count") / how.part).cast("int").alias("parts"))
-    rows = filed.join(sizes, "cell").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    sizes.select("cell", F.ceil(F.col("count") / how.part).cast("int").alias("parts")).write.parquet(f"{work}/shared")
+    met = filed.join(spark.read.parquet(f"{work}/shared"), "cell")
+    rows = met.join(coded.drop("filed"), "node").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "cell", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
         "part", "node", "n", "vector", "cells")
