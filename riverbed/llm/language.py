@@ -28,7 +28,11 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case."""
-    return WORD.findall(text.lower()) if text else []
+    words = WORD.findall(text.lower()) if text else []
+    if all(map(str.isalpha, words)):
+        return words
+    # Fractions, superscripts and the like count as word characters but are no letters.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def _hash(codes: np.ndarray) -> np.ndarray:
@@ -69,41 +73,59 @@ class PieceModel:
             absent = self.probs[-1:] if length == 1 else np.zeros((1, len(self.languages)))
             self.tables[length] = (pd.Index(hashes), np.vstack([self.probs[rows], absent]))
 
-    def word_scores(self, words: list[str], block: int = 8192) -> np.ndarray:
-        """Log probability of each word (rows) in each language (columns)."""
+    def word_scores(self, words: list[str], cells: int = 1 << 14) -> np.ndarray:
+        """Log probability of each word (rows) in each language (columns).
+
+        Words of similar length are scored together, as many as fill ``cells`` places for characters.
+        """
         scores = np.empty((len(words), len(self.languages)))
-        order = np.argsort([len(w) for w in words], kind="stable")
-        for at in range(0, len(words), block):
-            rows = order[at:at + block]
-            scores[rows] = self._forward([MARK + words[i] for i in rows])
+        lengths = np.array([len(w) + 1 for w in words])
+        order = np.argsort(lengths, kind="stable")
+        at = 0
+        while at < len(words):
+            # The longest word of a block sets its width.
+            fits = np.arange(1, len(words) - at + 1) * lengths[order[at:]] <= cells
+            end = at + max(1, int(fits.sum()))
+            scores[order[at:end]] = self._forward([MARK + words[i] for i in order[at:end]])
+            at = end
         return scores
 
-    def _forward(self, words: list[str]) -> np.ndarray:
+    def _forward(self, words: list[str], cells: int = 1 << 12) -> np.ndarray:
         lengths = np.array([len(w) for w in words])
-        codes = _code_points(words, int(lengths.max()))
-        shape = len(words), len(self.languages)
-        prefixes = [np.zeros(len(words), np.uint64)]  # hash of the first n characters
-        sums = [np.ones(shape)]  # over all segmentations of the first n characters, scaled
-        log_scale, out = np.zeros(shape), np.zeros(shape)
-        for end in range(1, codes.shape[1] + 1):
-            prefixes.append(prefixes[-1] * HASH_BASE + codes[:, end - 1])
-            total, power = np.zeros(shape), np.ones(1, np.uint64)
-            for length in range(1, min(end, self.longest) + 1):
-                power = power * HASH_BASE
-                if length in self.tables:
-                    index, probs = self.tables[length]
-                    found = index.get_indexer(prefixes[end] - prefixes[end - length] * power)
-                    total += sums[end - length] * probs[found]
-            sums.append(total)
-            ended = lengths == end
-            out[ended] = np.log(total[ended]) + log_scale[ended]
-            if end % 16 == 0:  # keep long words away from zero
-                for n in range(max(0, end - self.longest), end):
-                    sums[n] = sums[n] / total
-                sums[end] = np.ones(shape)
-                log_scale += np.log(total)
-            if end >= self.longest:
-                prefixes[end - self.longest] = sums[end - self.longest] = None
+        codes = _code_points(words, int(lengths.max())).T
+        width, n = codes.shape
+        k, longest = len(self.languages), self.longest
+        prefixes = np.zeros((width + 1, n), np.uint64)  # hash of the first characters
+        for i in range(width):
+            prefixes[i + 1] = prefixes[i] * HASH_BASE + codes[i]
+        powers = np.cumprod(np.full(longest, HASH_BASE))
+        # Sums over all segmentations of the first characters, scaled; the last ``longest`` are kept.
+        sums = np.zeros((longest, n, k))
+        sums[-1] = 1
+        log_scale, out = np.zeros((n, k)), np.zeros((n, k))
+        step = max(1, cells // n)
+        for start in range(0, width, step):
+            ends = np.arange(start + 1, min(width, start + step) + 1)
+            chances = np.zeros((len(ends), longest, n, k))  # of the pieces of each length that end there
+            for length, (index, probs) in self.tables.items():
+                if length > ends[-1]:
+                    continue
+                hashes = prefixes[ends] - prefixes[np.maximum(ends - length, 0)] * powers[length - 1]
+                found = index.get_indexer(hashes.ravel()).reshape(hashes.shape)
+                found[ends < length] = -1
+                chances[:, longest - length] = probs[found]
+            sums = np.concatenate([sums, np.zeros((len(ends), n, k))])
+            for i, end in enumerate(ends.tolist()):
+                first = max(0, longest - end)  # no piece is longer than what was read
+                total = np.einsum("lnk,lnk->nk", sums[i + first:i + longest], chances[i, first:])
+                sums[i + longest] = total
+                ended = lengths == end
+                if ended.any():
+                    out[ended] = np.log(total[ended]) + log_scale[ended]
+                if end % 16 == 0:  # keep long words away from zero
+                    sums[i + 1:i + longest + 1] /= total
+                    log_scale += np.log(total)
+            sums = sums[-longest:]
         return out
 
     def text_scores(self, texts: list[str | None]) -> np.ndarray:
@@ -125,7 +147,8 @@ def fit_pieces(labelled: DataFrame, model_file: str, text_col: str = "text", lan
 
     The vocabulary is that of a SentencePiece model; a language's probabilities are the shares
     of the pieces in the segmented words of its sample, each count raised by a tenth.  Rows with
-    a NULL label or text teach nothing.  At most one row per language and piece reaches the driver.
+    a NULL label or text teach nothing; without any other, no language is learned.  At most one row
+    per language and piece reaches the driver.
     """
     with open(model_file, "rb") as f:
         model = f.read()
@@ -135,7 +158,7 @@ def fit_pieces(labelled: DataFrame, model_file: str, text_col: str = "text", lan
     texts = rows.select("lang", F.xxhash64("text").alias("text_hash")).distinct()
     counts = {r["lang"]: r["count"] for r in texts.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled rows to learn languages from")
+        return PieceModel([], [MARK], np.zeros((2, 0)))
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
 
@@ -177,11 +200,19 @@ def identify(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_co
     Returns one row per input row: the id column, ``lang_pred`` (a learned language, or ``und``
     where the text is NULL or has no letter) and ``score``, the language's share of the
     probability of the text's words, equal prior weights assumed (0 for ``und``).  Ties go to the
-    language that sorts first.  Other columns are neither read nor returned.
+    language that sorts first.  If no language was learned, texts with letters have a NULL
+    ``lang_pred``.  Other columns are neither read nor returned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            logs = model.text_scores(batch.column(1).to_pylist())
+            texts = batch.column(1).to_pylist()
+            if not model.languages:
+                names = [None if words_of(t) else UNDETERMINED for t in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(names, pa.string()), pa.array(np.zeros(len(texts)))],
+                    names=["id", "lang_pred", "score"])
+                continue
+            logs = model.text_scores(texts)
             best = logs.argmax(axis=1)
             top = logs[np.arange(len(logs)), best]
             share = 1 / np.exp(logs - top[:, None]).sum(axis=1)
