@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riverbed.llm.batches import map_rows
+from riverbed.session import new_work_dir
 
 GZIP_SIGNATURE = b"\x1f\x8b\x08"
 BLOCK = 4 << 20
@@ -31,11 +32,25 @@ RECORD_SCHEMA = ("id string, url string, record_type string, refers_to string, p
                  "payload_bytes bigint, payload_digest string")
 
 
+# Schemes of folders that archives can be written to, and what Arrow calls them.
+SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "gcs": "gs",
+           "abfs": "abfs", "abfss": "abfss"}
+
+
+def arrow_uri(uri: str) -> str:
+    """A folder's URI as Arrow spells it; paths without a scheme stay as they are."""
+    scheme = re.match(r"([a-zA-Z][\w+.-]*):", uri)
+    if not scheme:
+        return uri
+    if scheme[1].lower() not in SCHEMES:
+        raise ValueError(f"archives cannot be kept at {uri}: use one of {', '.join(SCHEMES)}, or a mounted folder")
+    return SCHEMES[scheme[1].lower()] + re.sub(r"^:/(?!/)", ":///", uri[scheme.end(1):])
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
-    if re.match(r"[a-zA-Z][\w+.-]*:", uri):
-        return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
-    return fs.LocalFileSystem(), uri
+    uri = arrow_uri(uri)
+    return fs.FileSystem.from_uri(uri) if re.match(r"[a-zA-Z][\w+.-]*:", uri) else (fs.LocalFileSystem(), uri)
 
 
 def sha1_base32(payload: bytes) -> str:
@@ -136,7 +151,10 @@ def link_revisits(pages: DataFrame, id_col: str, payload_col: str, min_bytes: in
     rows = rows.withColumn("same", F.when(F.octet_length("payload") >= min_bytes, F.sha2("payload", 256)))
     kept = (rows.where("same is not null").groupBy("same")
             .agg(F.max(id_col).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    return rows.join(kept, "same", "left").withColumn(
+    # Written first, so that Spark knows its size and can split a payload that very many pages share.
+    work = f"{new_work_dir(pages.sparkSession, 'repeated-payloads')}/kept"
+    kept.write.parquet(work)
+    return rows.join(pages.sparkSession.read.parquet(work), "same", "left").withColumn(
         "refers_to", F.when(F.col("kept") != F.col(id_col), F.col("kept")))
 
 
@@ -146,12 +164,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with the largest id is
     archived whole and the others as revisits of it.  A NULL payload counts as empty, a page with a
-    NULL id gets a random record id, a NULL url is left out.  Other columns are not archived.
+    NULL id gets a random record id, a NULL url is left out.  Rows that repeat the kept page's id are archived
+    whole too, under the same record id.  Other columns are not archived.
 
     Returns ``file`` and ``bytes``.  Files of tasks that failed or ran twice are not in that list,
     so it, not the folder's content, says what the archive holds.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    arrow_uri(folder)  # raises here, before any work, if archives cannot be kept there
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = file_system(folder)
