@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from riverbed.llm import exact, language, links, mixing, near, pieces
-from riverbed.llm.queries import MIXTURE, domain_of, vocabulary
+from riverbed.llm.queries import MIXTURE, domain_of, text_tokens, vocabulary
 from riverbed.session import new_work_dir
 from riverbed.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def distinct_content(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def target_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose sources meet the target weights, each used once."""
-    return mixing.mix(docs, replace(MIXTURE, max_epochs=1), domain_of()).select("doc.*")
+    return mixing.mix(docs, replace(MIXTURE, max_epochs=1), domain_of(), text_tokens(spark)).select("doc.*")
 
 
 def training_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -23,14 +23,17 @@ def ship_package(spark: SparkSession) -> None:
         _shipped[context.applicationId] = folder
 
 
-def map_rows(df: DataFrame, func: Callable, schema: str, rows: int = 512) -> DataFrame:
-    """``df.mapInArrow`` with at most ``rows`` rows per batch.
+def limit_batches(spark: SparkSession, rows: int = 512) -> None:
+    """Let the session hand Python workers at most ``rows`` rows at a time, from now on.
 
-    The batch size is a session setting that Spark reads when the plan runs, so it is
-    lowered for the session and stays low.
+    Spark reads the setting when a plan runs, so it cannot be put back before.
     """
+    if not 0 < int(spark.conf.get(BATCH_ROWS)) <= rows:
+        spark.conf.set(BATCH_ROWS, str(rows))
+
+
+def map_rows(df: DataFrame, func: Callable, schema: str, rows: int = 512) -> DataFrame:
+    """``df.mapInArrow`` with at most ``rows`` rows per batch; see :func:`limit_batches`."""
     ship_package(df.sparkSession)
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(BATCH_ROWS)) <= rows:
-        conf.set(BATCH_ROWS, str(rows))
+    limit_batches(df.sparkSession, rows)
     return df.mapInArrow(func, schema)

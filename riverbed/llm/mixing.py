@@ -32,11 +32,6 @@ class Mixture:
     seed: int = 7
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text, as a cheap measure of its tokens."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("bigint")
-
-
 def _weight(mixture: Mixture, level: int) -> Column:
     if not mixture.weights:
         return F.lit(1.0)
@@ -70,13 +65,16 @@ def split_budget(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     return nodes.withColumnRenamed("given", "budget")
 
 
-def mix(docs: DataFrame, mixture: Mixture, domain: Column, language: str = "lang", source: str = "source",
-        id_col: str = "doc_id", text_col: str = "text", tokens: Column | None = None, slices: int = 1024) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture, domain: Column, tokens: Column, language: str = "lang", source: str = "source",
+        id_col: str = "doc_id", text_col: str = "text", slices: int = 1 << 16) -> DataFrame:
     """Select documents so that the tokens of each source meet its budget.
 
     Each leaf's documents stand in a seeded order that differs by epoch.  A leaf gives whole epochs
     and then, from the next one's order, the longest prefix of documents that fits its budget.
 
+    ``tokens`` counts a document's tokens; ``slices``, a power of two, should be so large that one task can sort
+    that part of the largest source.
+
     Returns the input's columns as ``doc``, with ``domain``, ``tokens`` and ``epoch`` (0 for the first
     pass): one row per document and epoch.  NULL domains, languages and sources count as
     ``unknown``, a NULL text has no tokens, and repeated rows are documents of their own.
@@ -87,7 +85,7 @@ def mix(docs: DataFrame, mixture: Mixture, domain: Column, language: str = "lang
     # The text tells rows apart that have no id of their own.
     order = F.xxhash64(F.col(id_col).cast("string"), F.col(text_col), F.lit(mixture.seed))
     rows = docs.select(F.struct(*docs.columns).alias("doc"), *labels, order.alias("place"),
-                       (word_count(F.col(text_col)) if tokens is None else tokens).alias("tokens"))
+                       tokens.alias("tokens"))
     rows = rows.withColumn("slice", F.pmod("place", F.lit(slices)).cast("int"))
 
     # A leaf may hold a third of all documents, so its order is never sorted whole: tokens are

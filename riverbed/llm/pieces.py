@@ -13,9 +13,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riverbed.llm.batches import map_rows
+from riverbed.llm.batches import limit_batches, map_rows, ship_package
 
 MARK = "▁"
 # A marked word keeps all markers before it but the first, which the encoder adds itself.
@@ -93,3 +94,24 @@ def encode_documents(docs: DataFrame, model_file: str, id_col: str = "doc_id", t
     kind = narrow.schema["id"].dataType.simpleString()
     out = map_rows(narrow, run, f"id {kind}, n_tokens bigint, token_ids binary, decoded string")
     return out.withColumnRenamed("id", id_col)
+
+
+def token_count(spark: SparkSession, text: Column, model_file: str, max_words: int = 1_000_000) -> Column:
+    """The number of SentencePiece ids of a text, begin and end marks left out; 0 if it is NULL or empty."""
+    with open(model_file, "rb") as f:
+        model = f.read()
+    ship_package(spark)
+    limit_batches(spark)
+
+    @F.arrow_udf("bigint")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, known = WordTable(model), {"": 1}  # a lone marker
+        for batch in batches:
+            split = [table.split(t or "") for t in batch.to_pylist()]
+            if len(known) > max_words:
+                known = {"": 1}
+            new = list(set().union(*split) - known.keys())
+            known.update(zip(new, map(len, table.model.encode(new, num_threads=1))))
+            yield pa.array([sum(map(known.__getitem__, words)) for words in split], pa.int64())
+
+    return count(text)

@@ -48,6 +48,11 @@ def domain_of(source: str = "source") -> Column:
     return F.when(number < 3, "web").when(number == 3, "reference").when(number == 4, "forum")
 
 
+def text_tokens(spark: SparkSession) -> Column:
+    """Tokens of the column ``text``, as the SentencePiece vocabulary counts them."""
+    return pieces.token_count(spark, F.col("text"), vocabulary("piece_bpe_32k.model"))
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicate documents each document belongs to, named by its least id."""
     found = near.find_near_copies(read_table(spark, tables_dir, "documents"))
@@ -74,7 +79,7 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of a training set of target proportions, with the epoch each is used in."""
-    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), MIXTURE, domain_of())
+    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), MIXTURE, domain_of(), text_tokens(spark))
     return mixed.select("doc.doc_id", *mixing.LEVELS, "tokens", "epoch")
 
 
