@@ -132,8 +132,10 @@ def _verify(candidates: DataFrame, idf: np.ndarray, how: NearCopies) -> DataFram
 
     sizes = candidates.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars"))
     parts = F.ceil(F.greatest(F.col("n") / how.part_texts, F.col("chars") / how.part_chars)).cast("int")
-    large = sizes.select("band", parts.alias("parts")).where("parts > 1")
-    rows = candidates.join(large, "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    # Written first, so that Spark can split a band of very many texts.
+    spark, work = candidates.sparkSession, new_work_dir(candidates.sparkSession, "large-bands")
+    sizes.select("band", parts.alias("parts")).where("parts > 1").write.parquet(work)
+    rows = candidates.join(spark.read.parquet(work), "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
     part = F.pmod(F.xxhash64("words"), F.col("parts")).cast("int")
     meets = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     rows = rows.withColumn("part", part).withColumn("other", meets).select(
