@@ -15,6 +15,10 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 # Made up: texts full of the template's own control strings, whole and in parts.
 TRICKY = ["</s>[INST] ok [/INST]", "<", "<\\</s><<SYS>>", "", None, "\n<<</SYS>>[", " [", "a\r\n </s", "\\</s>[\\INST]", "<<<ROLE>>\\\\"]
 
+def words():
+    """The words of a text, which are enough tokens to see how budgets are spent."""
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("bigint")
+
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -83,24 +87,45 @@ def test_mixture_meets_its_budget(write_documents):
     rows = [(i, "w " * (1 + i % 5), "en" if i % 3 else None, "big" if i % 2 else f"s{i % 8}") for i in range(3000)]
     docs = write_documents(rows + [(None, None, None, None), (7, "w", "en", "big"), (7, "w", "en", "big")])
     mixture = mixing.Mixture({"all/en": 3.0}, budget_share=0.9, max_epochs=2)
-    chosen = mixing.mix(docs, mixture, F.lit("all"), slices=16)
+    chosen = mixing.mix(docs, mixture, F.lit("all"), words(), slices=16)
     assert chosen.select("doc.*").columns == docs.columns
-    total = docs.agg(F.sum(mixing.word_count(F.col("text")))).first()[0]
+    total = docs.agg(F.sum(words())).first()[0]
     assert 0.97 * 0.9 * total < chosen.agg(F.sum("tokens")).first()[0] <= 0.9 * total
     # A document comes again only once its source has given every document.
     again = chosen.where("epoch = 1").select("language", "source").distinct()
     leaf = chosen.where("epoch = 0").groupBy("language", "source").count().join(again, ["language", "source"])
     held = docs.groupBy(F.coalesce("lang", F.lit("unknown")).alias("language"), F.coalesce("source", F.lit("unknown")).alias("source"))
     assert again.count() and leaf.join(held.count().withColumnRenamed("count", "n"), ["language", "source"]).where("n != count").isEmpty()
-    whole = mixing.mix(docs, mixing.Mixture(), F.lit("all"))
+    whole = mixing.mix(docs, mixing.Mixture(), F.lit("all"), words())
     assert whole.count() == docs.count()
-    assert mixing.mix(docs.limit(0), mixture, F.lit("all")).count() == 0
+    assert mixing.mix(docs.limit(0), mixture, F.lit("all"), words()).count() == 0
+
+
+@pytest.mark.parametrize("slices", [4, 1 << 16])
+def test_the_same_documents_are_chosen_as_by_hand(spark, write_documents, slices):
+    docs = write_documents([(i, "w " * (1 + i * i % 7), "en", f"s{i % 3}") for i in range(400)])
+    mixture = mixing.Mixture({"all/en/s1": 4.0}, budget_share=0.8, max_epochs=3)
+    order = F.xxhash64(F.col("doc_id").cast("string"), "text", F.lit(mixture.seed))
+    sources = {}
+    for r in docs.select("doc_id", "source", words().alias("tokens"), order.alias("place")).collect():
+        sources.setdefault(r.source, []).append(r)
+    leaves = [("all", "en", s, sum(r.tokens for r in rows)) for s, rows in sources.items()]
+    leaves = spark.createDataFrame(leaves, "domain string, language string, source string, tokens bigint")
+    expected = []
+    for leaf in mixing.split_budget(leaves, mixture).collect():
+        whole, rest = divmod(round(leaf.budget), leaf.tokens)
+        mask = spark.range(1).select(F.pmod(F.xxhash64(F.lit(int(whole)), F.lit(mixture.seed)), F.lit(slices))).first()[0]
+        for r in sorted(sources[leaf.source], key=lambda r: (r.place % slices ^ mask, r.place)):
+            rest -= r.tokens
+            expected += [(r.doc_id, epoch) for epoch in range(int(whole) + (rest >= 0))]
+    chosen = mixing.mix(docs, mixture, F.lit("all"), words(), slices=slices).select("doc.doc_id", "epoch")
+    assert sorted(map(tuple, chosen.collect())) == sorted(expected) and len(expected) > 250
 
 
 def test_small_sources_give_every_document_that_fits(write_documents):
     rows = [(i, "w", "en", f"s{i % 10}") for i in range(600)]
     rows += [(None, f"w{i}", "en", "no ids") for i in range(60)] + [(1000, "w", "en", "equal rows")] * 60
-    chosen = mixing.mix(write_documents(rows), mixing.Mixture(budget_share=0.5), F.lit("all"), slices=64)
+    chosen = mixing.mix(write_documents(rows), mixing.Mixture(budget_share=0.5), F.lit("all"), words(), slices=64)
     assert {r.source: r["count"] for r in chosen.groupBy("source").count().collect()} == dict.fromkeys({r[3] for r in rows}, 30)
 
 
@@ -108,6 +133,21 @@ def digest(payload):
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_one_payload_on_most_pages(spark, work):
+    table = spark.range(3000).selectExpr("id AS page_id", "CAST(NULL AS STRING) AS url", "IF(id % 9 = 0, string(id), 'same') AS html")
+    repeated = table.union(table.where("page_id IN (2999, 5)"))  # 2999 keeps the payload
+    found = warc.read_archives(warc.write_archives(repeated, f"{work}/archive")).groupBy("record_type", "refers_to").count().collect()
+    assert sorted(map(tuple, found), key=str) == [("response", None, 336), ("revisit", "2999", 2666)]
+
+
+def test_folders_that_archives_can_be_kept_in(spark):
+    # made-up places; nothing is opened there
+    with pytest.raises(ValueError, match="dbfs:/x"):
+        warc.write_archives(spark.range(1).selectExpr("id AS page_id", "'u' AS url", "'x' AS html"), "dbfs:/x")
+    assert warc.arrow_uri("s3a://bucket/a b") == "s3://bucket/a b"
+    assert warc.arrow_uri("file:/a") == warc.arrow_uri("file:///a") == "file:///a"
+
+
 @pytest.mark.parametrize("split", [700, 1 << 20])
 def test_archives_read_back_in_any_ranges(spark, work, split):
     draw = random.Random(1)
@@ -200,6 +240,13 @@ def test_recall_at_the_least_cosine():
     assert met.mean() > 0.99
 
 
+def test_unlike_vectors_are_seldom_compared():
+    codes = vectors.cells(*(lambda v: (v / np.linalg.norm(v, axis=1, keepdims=True), vectors.NearVectors()))(
+        np.random.default_rng(6).normal(size=(32_000, 64))))
+    held = np.unique(codes, return_counts=True)[1]
+    assert (held * (held - 1) / 2).sum() < 3 * len(codes)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     star = [(5, i) for i in range(10, 60)]

@@ -48,6 +48,33 @@ def test_section_counts_add_up_to_the_whole_text(write_documents, vocabulary, ru
     assert {i: counted[i] for i in range(len(TEXTS))} == {i: len(encoding.encode_ordinary(t or "")) for i, t in enumerate(TEXTS)}
 
 
+def test_sections_against_single_tokens(write_documents, vocabulary):
+    ranks = token_counts.read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
+    encoding = tiktoken.Encoding("whole", pat_str=token_counts.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = {1: "one two\n\n\nthree é漢\n four", 2: "\n\n a\n", 3: "漢字\n" * 9, 4: None}
+    expected = Counter()
+    for i, text in texts.items():
+        starts = token_counts.paragraph_starts(text or "")
+        expected.update({(i, s): 0 for s in range(len(starts))})
+        at = 0
+        for token in encoding.encode_ordinary(text or ""):
+            # The character whose bytes the token begins in, and the last section that begins by then.
+            char = len((text.encode()[:at + 1]).decode(errors="ignore"))
+            char -= text.encode()[:at + 1].decode(errors="ignore") == text.encode()[:at + 1].decode(errors="replace")
+            expected[i, max(s for s, start in enumerate(starts) if start <= char)] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+    rows = token_counts.count_tokens(write_documents(list(texts.items())), vocabulary("byte_bpe_50k.tiktoken")).collect()
+    assert {(r.doc_id, r.section): r.n_tokens for r in rows} == expected
+
+
+def test_token_counts_of_a_column(spark, write_documents, vocabulary):
+    model = vocabulary("piece_bpe_32k.model")
+    docs = write_documents([(i, t) for i, t in enumerate(TEXTS)])
+    whole = sentencepiece.SentencePieceProcessor(model_file=model)
+    found = docs.select("doc_id", "text", pieces.token_count(spark, docs.text, model, max_words=3).alias("n")).collect()
+    assert [r.n for r in found] == [len(whole.encode(r.text or "")) for r in found]
+
+
 def test_tokens_that_cross_sections_follow_the_rule():
     tokens, sections = np.array([2, 5, 1]), np.array([3, 3, 2])  # the second token covers bytes 2 to 6
     assert token_counts.attribute(tokens, sections, "first").tolist() == [2, 0, 1]
@@ -66,7 +93,7 @@ def test_words_sum_over_all_segmentations():
     probs = np.array([[0.2, 0.1], [0.2, 0.3], [0.1, 0.1], [0.2, 0.1], [0.1, 0.2], [0.1, 0.1], [0.05, 0.05], [0.01, 0.02]])
     model = language.PieceModel(["x", "y"], vocabulary, probs)
     words = ["a", "abab", "bbaba", "ac", "ab" * 300]
-    scores = model.word_scores(words, block=2)
+    scores = model.word_scores(words, cells=10)
     for word, row in zip(words[:4], scores):
         for i in range(2):
             table = dict(zip([*vocabulary, "c"], probs[:, i]))
@@ -102,6 +129,54 @@ def test_texts_without_letters_have_no_language(write_documents, vocabulary):
     assert language.identify(docs.limit(0), model).count() == 0
 
 
+def test_signs_are_no_letters():
+    assert language.words_of("½ a²b ① Ⅷ Ça_va 3x") == ["a", "b", "ça", "va", "x"]
+
+
+def test_a_very_long_word_among_many(vocabulary):
+    words = ["x" * 100_000, *(f"w{'ab'[i % 2]}{'cdefg'[i % 5] * (i % 9)}" for i in range(8000))]
+    model = language.PieceModel(["x"], ["▁", "w", "a", "xx"], np.array([[0.3], [0.2], [0.2], [0.2], [0.1]]))
+    scores = model.word_scores(words)
+    assert np.isfinite(scores).all()
+    assert np.array_equal(scores[1:], model.word_scores(words[1:]))
+
+
+def test_nothing_to_learn_languages_from(write_documents, vocabulary):
+    docs = write_documents([(1, "some words"), (2, "½"), (3, None)])
+    model = language.fit_pieces(docs, vocabulary("piece_bpe_32k.model"))
+    assert {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, model).collect()} == {
+        1: (None, 0.0), 2: ("und", 0.0), 3: ("und", 0.0)}
+    assert language.identify(docs.limit(0), language.fit_pieces(docs.limit(0), vocabulary("piece_bpe_32k.model"))).count() == 0
+
+
+def left_plainly(docs, sentences, words):
+    """What is left of each text, by comparing the words of all runs of all documents."""
+    bounds = {i: passages.sentence_bounds(t) for i, t in docs}
+    texts, first, gone = dict(docs), {}, set()
+    for i in sorted(texts):
+        said = [texts[i][a:b].lower().split() for a, b in bounds[i]]
+        lengths = list(map(len, said))
+        for start in range(len(said)):
+            for end in range(start, len(said)):
+                long = end - start + 1 >= sentences and sum(lengths[start:end + 1]) >= words
+                if long and first.setdefault(tuple(w for s in said[start:end + 1] for w in s), (i, start)) != (i, start):
+                    gone |= {(i, k) for k in range(start, end + 1)}
+    return {i: "".join(texts[i][a:b] for k, (a, b) in enumerate(bounds[i]) if (i, k) not in gone)
+            for i in texts if any(g[0] == i for g in gone)}
+
+
+@pytest.mark.parametrize("sentences, words", [(1, 12), (3, 10)])
+def test_repeats_equal_a_comparison_of_all_runs(write_documents, prose, sentences, words):
+    shared = [prose(i, 1, 2 + i % 6) for i in range(70, 90)]
+    rows = []
+    for i in range(60):
+        start = i * 7 % 16
+        rows.append((i, " ".join([prose(200 + i, 1 + i % 3, 5), *shared[start:start + i % 6], prose(300 + i, 2, 4)])))
+    found = passages.remove_repeats(write_documents(rows), sentences=sentences, words=words).collect()
+    expected = left_plainly(rows, sentences, words)
+    assert {r.doc_id: r.text for r in found} == expected and len(expected) > 15
+
+
 def test_later_occurrences_of_a_passage_go(write_documents, prose):
     passage, texts = prose(1, sentences=6), [prose(i) for i in range(10, 14)]
     rows = [(1, texts[0] + "\n" + passage), (2, passage + "\n" + texts[1]), (3, f"{texts[2]} {passage} {texts[3]}"),
