@@ -79,7 +79,10 @@ def chat_digest(conversations: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of a training set of target proportions, with the epoch each is used in."""
-    mixed = mixing.mix(read_table(spark, tables_dir, "documents"), MIXTURE, domain_of(), text_tokens(spark))
+    docs, work = read_table(spark, tables_dir, "documents"), new_work_dir(spark, "token-counts")
+    # Counted once and written down: choosing documents then needs no texts.
+    docs.select("doc_id", "lang", "source", F.xxhash64("text").alias("text_hash"), text_tokens(spark).alias("tokens")).write.parquet(work)
+    mixed = mixing.mix(spark.read.parquet(work), MIXTURE, domain_of(), F.col("tokens"), text_col="text_hash")
     return mixed.select("doc.doc_id", *mixing.LEVELS, "tokens", "epoch")
 
 
