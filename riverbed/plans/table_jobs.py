@@ -146,7 +146,7 @@ def topic_archive_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     topics = [customer_topic(tables_dir), book_topic(tables_dir), TopicArchive(tables_dir, "book_updates.parquet")]
     archive_topics(spark, topics, archive, f"{work}/checkpoint")
     archive.compact(spark)
-    return records.message_text(archive.read(spark), (*PLACE, "timestamp"))
+    return archive.read(spark).select(*PLACE, "timestamp", as_text("key").alias("key"), as_text("value").alias("value"))
 
 
 # ---------------------------------------------------------------- master records
