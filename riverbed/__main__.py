@@ -12,13 +12,14 @@ import inspect
 import sys
 
 from riverbed.plans import landing_jobs, store_jobs, topic_jobs
+from riverbed.plans import table_jobs as stored_table_jobs
 from riverbed.session import build_session
 
 
 def table_jobs() -> dict:
     """Every plan function that takes exactly (spark, tables_dir) plus optional settings."""
     jobs = {}
-    for module in (topic_jobs, landing_jobs, store_jobs):
+    for module in (topic_jobs, landing_jobs, store_jobs, stored_table_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
