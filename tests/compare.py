@@ -10,7 +10,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("customer_feed", "book_feed", "customer_files", "txn_files", "book_files", "customer_store", "sample_files")
+TABLES = ("customer_feed", "book_feed", "customer_files", "txn_files", "book_files", "customer_store", "sample_files",
+          "book_updates")
 
 
 def norm(v):
