@@ -9,7 +9,7 @@ in a tables folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -56,6 +56,28 @@ def _to_parquet(spark: SparkSession, stream: DataFrame, work: str, partition_by:
     return spark.read.schema(stream.schema).parquet(f"{work}/out")
 
 
+def _numbered_to_parquet(
+    spark: SparkSession,
+    landing: LandingDir,
+    work: str,
+    decode: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Decode a directory's numbered lines into a checkpointed Parquet folder and read it back.
+
+    ``decode`` works row by row.  Several tasks share a large file; a replayed batch replaces its rows.
+    """
+    def write(rows: DataFrame, batch_id: int) -> None:
+        write_batch_to_path(decode(number_lines(rows, landing.name_prefix)), batch_id, f"{work}/out")
+
+    stream = placed_lines(spark, landing.path, max_files_per_trigger=files_per_batch, glob=landing.glob)
+    start_once(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
+    schema = decode(spark.createDataFrame([], LINES_DDL)).schema
+    if not path_exists(spark, f"{work}/out"):  # no file has landed yet
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{work}/out").drop("batch")
+
+
 def fields_of(schema: StructType) -> list[tuple[str, str]]:
     """(name, type) pairs of a schema, in order."""
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -65,24 +87,13 @@ def fields_of(schema: StructType) -> list[tuple[str, str]]:
 
 
 def text_dir_lines_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int | None = None) -> DataFrame:
-    """Every line of every landed file once, as unparsed text with file and line number.
-
-    Files may be of any size: several tasks read a large one.
-    """
-    def write(rows: DataFrame, batch_id: int) -> None:
-        write_batch_to_path(number_lines(rows, landing.name_prefix), batch_id, f"{work}/out")
-
-    stream = placed_lines(spark, landing.path, max_files_per_trigger=files_per_batch, glob=landing.glob)
-    start_once(stream.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write))
-    if not path_exists(spark, f"{work}/out"):  # no file has landed yet
-        return spark.createDataFrame([], LINES_DDL)
-    return spark.read.schema(LINES_DDL).parquet(f"{work}/out").drop("batch")
+    """Every line of every landed file once, as unparsed text with file and line number."""
+    return _numbered_to_parquet(spark, landing, work, files_per_batch=files_per_batch)
 
 
 def customer_line_fields_job(spark: SparkSession, landing: LandingDir, work: str) -> DataFrame:
     """Five-field customer lines (quotes not special) as id, age and profession text."""
-    picked = records.line_fields(landing.lines(spark), keep=LINE_KEEP)
-    return _to_parquet(spark, picked, work)
+    return _numbered_to_parquet(spark, landing, work, lambda lines: records.line_fields(lines, keep=LINE_KEEP))
 
 
 # ---------------------------------------------------------------- customer files
@@ -103,19 +114,17 @@ def customer_csv_dir_job(
     with the processing date.  At most ``files_per_batch`` new files per micro-batch
     (``None``: every new file).
     """
-    lines = nonempty(landing.lines(spark, max_files_per_trigger=files_per_batch))
-    decoded = records.decode_csv(lines, fields, keep=LINE_KEEP)
-    picked = decoded.select(*LINE_KEEP, *(F.col(src).alias(dst) for src, dst in pick))
-    stamped = records.stamp_date(picked, run_date)
-    start_once(file_sink(stamped, f"{work}/out", f"{work}/checkpoint"))
-    return spark.read.parquet(f"{work}/out")
+    def decode(lines: DataFrame) -> DataFrame:
+        decoded = records.decode_csv(nonempty(lines), fields, keep=LINE_KEEP)
+        return records.stamp_date(decoded.select(*LINE_KEEP, *(F.col(src).alias(dst) for src, dst in pick)), run_date)
+
+    return _numbered_to_parquet(spark, landing, work, decode, files_per_batch)
 
 
 def customer_files_to_table_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2) -> DataFrame:
     """Landed customer lines stored once each in a typed, checkpointed Parquet table."""
-    lines = nonempty(landing.lines(spark, max_files_per_trigger=files_per_batch))
-    decoded = records.decode_csv(lines, CUSTOMER_FIELDS, keep=LINE_KEEP)
-    return _to_parquet(spark, decoded, work)
+    return _numbered_to_parquet(
+        spark, landing, work, lambda lines: records.decode_csv(nonempty(lines), CUSTOMER_FIELDS, keep=LINE_KEEP), files_per_batch)
 
 
 # ---------------------------------------------------------------- book files
@@ -123,8 +132,7 @@ def customer_files_to_table_job(spark: SparkSession, landing: LandingDir, work:
 
 def book_files_decode_job(spark: SparkSession, landing: LandingDir, work: str) -> DataFrame:
     """Every landed book line decoded by field name with the declared book schema."""
-    decoded = records.decode_json(landing.lines(spark), BOOK_FIELDS, keep=LINE_KEEP)
-    return _to_parquet(spark, decoded, work)
+    return _numbered_to_parquet(spark, landing, work, lambda lines: records.decode_json(lines, BOOK_FIELDS, keep=LINE_KEEP))
 
 
 AFTER_1900_SQL = "SELECT * FROM books WHERE year_written > 1900"
@@ -152,14 +160,14 @@ def book_json_dir_after_1900_job(
 # ---------------------------------------------------------------- transaction files
 
 
-def decoded_txns(lines: DataFrame, fence: bool = False) -> DataFrame:
+def decoded_txns(lines: DataFrame, fence: bool = False, keep: Sequence[str] = LINE_KEEP) -> DataFrame:
     """Non-empty transaction lines decoded by position into typed transaction fields."""
-    return records.decode_csv(nonempty(lines), TXN_FIELDS, keep=LINE_KEEP, fence=fence)
+    return records.decode_csv(nonempty(lines), TXN_FIELDS, keep=keep, fence=fence)
 
 
 def txn_files_decode_job(spark: SparkSession, landing: LandingDir, work: str, files_per_batch: int = 2) -> DataFrame:
     """Landed headerless transaction files decoded into typed rows, two files per batch."""
-    return _to_parquet(spark, decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch)), work)
+    return _numbered_to_parquet(spark, landing, work, decoded_txns, files_per_batch)
 
 
 def txn_files_to_parquet_by_day_job(
@@ -169,7 +177,7 @@ def txn_files_to_parquet_by_day_job(
 
     Takes every new file in each micro-batch unless ``files_per_batch`` limits it.
     """
-    decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch)).drop(*LINE_KEEP)
+    decoded = decoded_txns(landing.unnumbered(spark, max_files_per_trigger=files_per_batch), keep=())
     with_day = decoded.withColumn("txn_day", utc_date(F.col("txndate")))
     return _to_parquet(spark, with_day, work, partition_by=("txn_day",))
 
@@ -183,7 +191,7 @@ def city_state_txn_totals_job(
     each batch emits the groups it changed.  Returns the latest total per group.  State
     has ``partitions`` partitions, by default as many as the session's shuffles.
     """
-    decoded = decoded_txns(landing.lines(spark, max_files_per_trigger=files_per_batch))
+    decoded = decoded_txns(landing.unnumbered(spark, max_files_per_trigger=files_per_batch), keep=())
     totals = aggregates.totals_by(decoded, ["city", "state"])
     with state_partitions(spark, partitions):
         q = (

@@ -29,6 +29,7 @@ from riverbed.sources.landing import read_parquet_dir
 from riverbed.sources.store import StoreTable
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
+from riverbed.streaming.redelivery import drop_redelivered
 from riverbed.streaming.run import await_all, run_until_caught_up, start_once, state_partitions, with_trigger
 from riverbed.streaming.sinks import (
     batch_recorder,
@@ -774,3 +775,23 @@ def book_launch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book messages joined with the updates of the week after them, both topics read as streams."""
     updates = TopicArchive(tables_dir, "book_updates.parquet")
     return launch_updates_job(spark, book_topic(tables_dir), updates, new_work_dir(spark, "book_launch_updates"))
+
+
+# ---------------------------------------------------------------- messages delivered again
+
+
+def topic_once_job(spark: SparkSession, source: TopicSource, work: str, within: str = "1 day",
+                   limits: Mapping[str, int] | None = None) -> DataFrame:
+    """A topic's messages without those delivered again ``within`` that time, appended to a checkpointed folder.
+
+    A restart goes on with the messages remembered.  Returns all messages delivered so far.
+    """
+    once = drop_redelivered(read_topic(spark, source, streaming=True, **(limits or {})), within)
+    with state_partitions(spark):
+        start_once(file_sink(once, f"{work}/messages", f"{work}/checkpoint"))
+    return spark.read.schema(once.schema).parquet(f"{work}/messages")
+
+
+def customer_topic_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer topic streamed without the messages that were delivered again."""
+    return records.message_text(topic_once_job(spark, customer_topic(tables_dir), new_work_dir(spark, "customer_topic_once")))

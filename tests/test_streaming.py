@@ -133,6 +133,22 @@ def test_tasks_share_a_large_file_and_its_numbers_hold(spark, work):
     assert sorted(map(tuple, found)) == sorted(map(tuple, whole)) and ranges > 10
 
 
+def test_decoding_shares_large_files_and_skips_replayed_ones(spark, work):
+    people = [f'{i},"Ana, {i}",Ito,{i % 90},Pilot' if i % 5 else "" for i in range(3000)]
+    landing = LandingDir(f"{work}/in", "landing/")
+    write_files(landing.path, [people])
+    want = {("landing/f0000.csv", i + 1, i, f"Ana, {i}", "Ito", i % 90, "Pilot") for i in range(3000) if i % 5}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        first = landing_jobs.customer_files_to_table_job(spark, landing, f"{work}/job").collect()
+        write_files(landing.path, [["7,Cy,Ng,20,Actor"]], start=1)
+        both = landing_jobs.customer_files_to_table_job(spark, landing, f"{work}/job").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(first) == len(want) and set(map(tuple, first)) == want
+    assert len(both) == len(want) + 1 and set(map(tuple, both)) == want | {("landing/f0001.csv", 1, 7, "Cy", "Ng", 20, "Actor")}
+
+
 def test_fan_out_failure_stops_all_and_raises(spark, work):
     landing = LandingDir(f"{work}/in")
     write_files(landing.path, [[PILOT]])

@@ -95,3 +95,21 @@ def test_limits_bound_each_micro_batch(spark, work):
     )
     batches = sorted((r["custid"], r["batch"]) for r in read_recorded(spark, store.path).collect())
     assert [b for _, b in batches] == [0, 1, 2] and [c for c, _ in batches] == [0, 1, 2]
+
+
+def test_redelivered_messages_go_and_are_forgotten(spark, work):
+    archive = TopicArchive(f"{work}/topic")
+
+    def deliver(*offsets, within="1 hour", job="job"):
+        append_records(spark, archive.path, [(str(o), f"{o},A,B,3,Pilot", 0, o) for o in offsets])
+        return sorted(r.offset for r in topic_jobs.topic_once_job(spark, archive, f"{work}/{job}", within).collect())
+
+    assert deliver(5, 6, 5) == [5, 6]
+    assert deliver(6, 1) == [1, 5, 6]  # offset 1 is older than all others, but new
+    assert deliver(5, 1, 7) == [1, 5, 6, 7]
+
+    archive = TopicArchive(f"{work}/short")
+    assert deliver(1, 1, 2, within="0 seconds", job="short") == [1, 2]
+    assert deliver(3, within="0 seconds", job="short") == [1, 2, 3]
+    # Spark has dropped the first two from its state by now, so a copy passes as documented.
+    assert deliver(1, within="0 seconds", job="short") == [1, 1, 2, 3]
