@@ -24,13 +24,13 @@ from riverbed.functions.json import json_field_types, json_object
 from riverbed.functions.types import covering_type, merged_type
 from riverbed.operators import aggregates, compaction, history, ordering, records
 from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
-from riverbed.session import new_work_dir
+from riverbed.session import MESSAGE_STATE, new_work_dir
 from riverbed.sources.landing import read_parquet_dir
 from riverbed.sources.store import StoreTable
 from riverbed.sources.tables import read_table
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
 from riverbed.streaming.redelivery import drop_redelivered
-from riverbed.streaming.run import await_all, run_until_caught_up, start_once, state_partitions, with_trigger
+from riverbed.streaming.run import await_all, run_until_caught_up, session_settings, start_once, state_partitions, with_trigger
 from riverbed.streaming.sinks import (
     batch_recorder,
     file_sink,
@@ -784,10 +784,11 @@ def topic_once_job(spark: SparkSession, source: TopicSource, work: str, within:
                    limits: Mapping[str, int] | None = None) -> DataFrame:
     """A topic's messages without those delivered again ``within`` that time, appended to a checkpointed folder.
 
-    A restart goes on with the messages remembered.  Returns all messages delivered so far.
+    A restart goes on with the messages remembered, whose places are kept on the executors' disks.  Returns
+    all messages delivered so far.
     """
     once = drop_redelivered(read_topic(spark, source, streaming=True, **(limits or {})), within)
-    with state_partitions(spark):
+    with session_settings(spark, MESSAGE_STATE):
         start_once(file_sink(once, f"{work}/messages", f"{work}/checkpoint"))
     return spark.read.schema(once.schema).parquet(f"{work}/messages")
 

@@ -22,6 +22,14 @@ ROCKSDB_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# The same for state with a key per message: small changes are logged, and memory has a bound per executor.
+MESSAGE_STATE = {
+    **ROCKSDB_STATE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "500",
+}
+
 
 def build_session(app_name: str = "riverbed", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the recommended settings; ``conf`` entries override them."""

@@ -10,7 +10,7 @@ Triggers a user picks:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -109,3 +109,19 @@ def state_partitions(spark: SparkSession, n: int | None = None):
         yield
     finally:
         spark.conf.set(key, old)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]):
+    """Start queries inside this block to give them these settings; the session gets its own back afterwards."""
+    old = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
