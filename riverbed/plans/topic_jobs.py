@@ -27,7 +27,7 @@ from riverbed.operators.records import BOOK_FIELDS, CUSTOMER_FIELDS, fields_ddl
 from riverbed.session import MESSAGE_STATE, new_work_dir
 from riverbed.sources.landing import read_parquet_dir
 from riverbed.sources.store import StoreTable
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, table_pattern
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
 from riverbed.streaming.redelivery import drop_redelivered
 from riverbed.streaming.run import await_all, run_until_caught_up, session_settings, start_once, state_partitions, with_trigger
@@ -51,7 +51,7 @@ TOPIC_KEEP = ("partition", "offset")
 
 def customer_topic(tables_dir: str) -> TopicArchive:
     """The archive of the ``customers`` topic in a tables folder."""
-    return TopicArchive(tables_dir, "customer_feed.parquet")
+    return TopicArchive(table_pattern(tables_dir, "customer_feed"))
 
 
 def book_topic(tables_dir: str) -> TopicArchive:
@@ -571,7 +571,7 @@ def line_feed_fields_nonempty(spark: SparkSession, tables_dir: str) -> DataFrame
 def landed_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The landed lines that a table of a tables folder holds, as a stream."""
     ddl = "file_name STRING, file_time TIMESTAMP, line_no INT, value STRING"
-    return read_parquet_dir(spark, tables_dir, ddl, glob=f"{name}.parquet")
+    return read_parquet_dir(spark, table_pattern(tables_dir, name), ddl)
 
 
 def stream_sql(spark: SparkSession, streams: Mapping[str, DataFrame], sql: str) -> DataFrame:
