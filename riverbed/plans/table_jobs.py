@@ -12,7 +12,7 @@ from riverbed.operators import compaction, records
 from riverbed.operators.records import CUSTOMER_FIELDS, fields_ddl
 from riverbed.plans.topic_jobs import book_topic, customer_topic
 from riverbed.session import new_work_dir
-from riverbed.sources.tables import read_table
+from riverbed.sources.tables import read_table, table_pattern
 from riverbed.sources.topics import TopicArchive, TopicSource, read_topic
 from riverbed.streaming.archive import PLACE, MessageArchive
 from riverbed.streaming.fan_out import fan_out_writer
@@ -143,7 +143,7 @@ def topic_archive_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the customer topic and both book topics; return the archive's messages as text."""
     work = new_work_dir(spark, "topic_archive_build")
     archive = MessageArchive(f"{work}/archive")
-    topics = [customer_topic(tables_dir), book_topic(tables_dir), TopicArchive(tables_dir, "book_updates.parquet")]
+    topics = [customer_topic(tables_dir), book_topic(tables_dir), TopicArchive(table_pattern(tables_dir, "book_updates"))]
     archive_topics(spark, topics, archive, f"{work}/checkpoint")
     archive.compact(spark)
     return archive.read(spark).select(*PLACE, "timestamp", as_text("key").alias("key"), as_text("value").alias("value"))

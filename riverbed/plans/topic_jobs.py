@@ -56,7 +56,7 @@ def customer_topic(tables_dir: str) -> TopicArchive:
 
 def book_topic(tables_dir: str) -> TopicArchive:
     """The archive of the ``books`` topic in a tables folder."""
-    return TopicArchive(tables_dir, "book_feed.parquet")
+    return TopicArchive(table_pattern(tables_dir, "book_feed"))
 
 
 # ---------------------------------------------------------------- running counts
@@ -773,7 +773,7 @@ def launch_updates_job(spark: SparkSession, books: TopicSource, updates: TopicSo
 
 def book_launch_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Book messages joined with the updates of the week after them, both topics read as streams."""
-    updates = TopicArchive(tables_dir, "book_updates.parquet")
+    updates = TopicArchive(table_pattern(tables_dir, "book_updates"))
     return launch_updates_job(spark, book_topic(tables_dir), updates, new_work_dir(spark, "book_launch_updates"))
 
 
