@@ -42,6 +42,7 @@ def same_tables(spark, tmp_path_factory):
     topic_jobs.batch_preview,
     topic_jobs.book_decode_quarantine,
     topic_jobs.customer_decode_quarantine,
+    topic_jobs.customer_fields_to_store,
 ], ids=lambda job: job.__name__)
 def test_table_in_several_files(spark, same_tables, job):
     several, single = (sorted(map(str, job(spark, tables).collect())) for tables in same_tables)
