@@ -47,6 +47,7 @@ def same_tables(spark, tmp_path_factory):
     topic_jobs.customer_json_object_topic,
     topic_jobs.customer_replay_to_store_once,
     topic_jobs.customer_topic_decode,
+    topic_jobs.customer_topic_decode_timed,
 ], ids=lambda job: job.__name__)
 def test_table_in_several_files(spark, same_tables, job):
     several, single = (sorted(map(str, job(spark, tables).collect())) for tables in same_tables)
