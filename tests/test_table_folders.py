@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from riverbed.plans import topic_jobs
+from riverbed.plans import table_jobs, topic_jobs
 from riverbed.sources.topics import RECORD_DDL
 
 LINES_DDL = "file_name STRING, file_time TIMESTAMP, line_no INT, value STRING"
@@ -48,6 +48,7 @@ def same_tables(spark, tmp_path_factory):
     topic_jobs.customer_replay_to_store_once,
     topic_jobs.customer_topic_decode,
     topic_jobs.customer_topic_decode_timed,
+    table_jobs.customer_topic_ingest,
 ], ids=lambda job: job.__name__)
 def test_table_in_several_files(spark, same_tables, job):
     several, single = (sorted(map(str, job(spark, tables).collect())) for tables in same_tables)
