@@ -50,6 +50,7 @@ def same_tables(spark, tmp_path_factory):
     topic_jobs.customer_topic_decode_timed,
     table_jobs.customer_topic_ingest,
     topic_jobs.customer_topic_route,
+    topic_jobs.customer_typed_to_store,
 ], ids=lambda job: job.__name__)
 def test_table_in_several_files(spark, same_tables, job):
     several, single = (sorted(map(str, job(spark, tables).collect())) for tables in same_tables)
