@@ -53,6 +53,7 @@ def same_tables(spark, tmp_path_factory):
     topic_jobs.customer_typed_to_store,
     topic_jobs.profession_counts_fan_out,
     topic_jobs.profession_counts_update,
+    topic_jobs.stream_sql_view,
 ], ids=lambda job: job.__name__)
 def test_table_in_several_files(spark, same_tables, job):
     several, single = (sorted(map(str, job(spark, tables).collect())) for tables in same_tables)
