@@ -149,6 +149,41 @@ def test_decoding_shares_large_files_and_skips_replayed_ones(spark, work):
     assert len(both) == len(want) + 1 and set(map(tuple, both)) == want | {("landing/f0001.csv", 1, 7, "Cy", "Ng", 20, "Actor")}
 
 
+def test_small_and_large_files_give_the_same_lines(spark, work, monkeypatch):
+    # Lines made up for the test: marks at the start of a file, both kinds of line breaks, empty lines, no last break
+    texts = {"a.txt": "\ufeffone\r\n\ntwo\r\r\n three", "b.txt": "four\r", "c.txt": "", "d.txt": "\n\n", "e.txt": "x\n" * 500}
+    os.makedirs(f"{work}/in")
+    for name, text in texts.items():
+        with open(f"{work}/in/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    landing, counted = LandingDir(f"{work}/in", "landing/"), []
+    number = landing_jobs.number_lines
+    monkeypatch.setattr(landing_jobs, "number_lines", lambda *args: counted.append(1) or number(*args))
+    found = {}
+    for limit in (10_000, 100, -1):  # all files are small, one is large, all are
+        counted.clear()
+        rows = landing_jobs._numbered_to_parquet(spark, landing, f"{work}/job{limit}", files_per_batch=2, small_bytes=limit)
+        found[limit] = sorted(map(tuple, rows.collect()))
+        assert bool(counted) == (limit < 10_000)  # small files are written without a job that counts lines
+    assert found[10_000] == found[100] == found[-1]
+    assert [r for r in found[100] if r[0] < "landing/e"] == [
+        ("landing/a.txt", 1, "one"), ("landing/a.txt", 2, ""), ("landing/a.txt", 3, "two\r"), ("landing/a.txt", 4, " three"),
+        ("landing/b.txt", 1, "four"), ("landing/d.txt", 1, ""), ("landing/d.txt", 2, "")]
+
+
+def test_a_table_goes_on_with_its_first_large_file(spark, work):
+    landing = LandingDir(f"{work}/in")
+
+    def load():
+        rows = landing_jobs._numbered_to_parquet(spark, landing, f"{work}/job", files_per_batch=2, small_bytes=50)
+        return sorted(map(tuple, rows.collect()))
+
+    write_files(landing.path, [["a"], ["b", "c"]])
+    assert load() == load() == [("f0000.csv", 1, "a"), ("f0001.csv", 1, "b"), ("f0001.csv", 2, "c")]
+    write_files(landing.path, [["d" * 60, "e"], ["g"]], start=2)
+    assert load()[3:] == load()[3:] == [("f0002.csv", 1, "d" * 60), ("f0002.csv", 2, "e"), ("f0003.csv", 1, "g")]
+
+
 def test_fan_out_failure_stops_all_and_raises(spark, work):
     landing = LandingDir(f"{work}/in")
     write_files(landing.path, [[PILOT]])
